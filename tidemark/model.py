@@ -11,6 +11,26 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import types as T
 
+_TYPES = {
+    "long": T.LongType(),
+    "int": T.IntegerType(),
+    "string": T.StringType(),
+    "double": T.DoubleType(),
+    "boolean": T.BooleanType(),
+    "timestamp": T.TimestampType(),
+}
+
+
+def struct_type(columns) -> T.StructType:
+    """A schema from ``(name, type)`` pairs of simple type names, without a running session."""
+    return T.StructType([T.StructField(c, _TYPES[t], True) for c, t in columns])
+
+
+def parse_columns(ddl: str) -> tuple[tuple[str, str], ...]:
+    """``"a long, b string"`` as ``(("a", "long"), ("b", "string"))``."""
+    return tuple(tuple(part.split()) for part in ddl.split(","))
+
+
 REPLICATION_COLUMNS = (("version", "long"), ("updated_at", "timestamp"), ("updated_by", "string"))
 
 # The operations a change event may carry; case matters.
@@ -60,7 +80,7 @@ class TableSpec:
 
     @property
     def schema(self) -> T.StructType:
-        return T.StructType.fromDDL(", ".join(f"{c} {t}" for c, t in self.columns))
+        return struct_type(self.columns)
 
 
 USERS = TableSpec(

@@ -36,3 +36,18 @@ def as_utc(value: str | dt.datetime) -> dt.datetime:
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared folder the cluster names for checkpoints, if any."""
     return spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+
+
+def work_path(spark: SparkSession, name: str) -> str:
+    """A new folder under the session's checkpoint directory for one run's files.
+
+    The checkpoint directory is the shared folder the cluster names; jobs that
+    write intermediate or output files put them there, each run in its own
+    new folder so that no path being read is ever overwritten.
+    """
+    import uuid
+
+    root = checkpoint_dir(spark)
+    if not root:
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write files")
+    return f"{root.rstrip('/')}/tidemark/{name}-{uuid.uuid4().hex}"
