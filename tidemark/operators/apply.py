@@ -76,6 +76,7 @@ class Applied:
     table: DataFrame
     decisions: DataFrame
     spec: TableSpec
+    frame: DataFrame | None = None
 
 
 def apply_changes(
@@ -255,7 +256,7 @@ def apply_changes(
             .alias(name)
         )
     table = joined.filter(keep).select(*merged)
-    return Applied(table=table, decisions=decisions, spec=spec)
+    return Applied(table=table, decisions=decisions, spec=spec, frame=ev)
 
 
 def keep_operations(changes: DataFrame, operations: tuple[str, ...]) -> DataFrame:
