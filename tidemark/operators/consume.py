@@ -26,14 +26,32 @@ DECODED_COLUMNS = [
 REASONS = ("malformed", "unknown_operation", "missing_after", "unregistered_table", "null_key")
 
 
+def spread(messages: DataFrame) -> DataFrame:
+    """Messages spread over at least the cluster's default parallelism.
+
+    JSON parsing is the costly part of decoding. A large topic already scans
+    as many splits; a small file with few row groups would otherwise be parsed
+    by a handful of tasks, so it is hashed out by message position first.
+    """
+    spark = messages.sparkSession
+    want = spark.sparkContext.defaultParallelism
+    if messages.rdd.getNumPartitions() >= want:
+        return messages
+    return messages.repartition(want, "topic", "partition", "offset")
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Every message with its decoded event fields and a ``decoded`` flag.
 
     Keeps the parsed event as the variant column ``event`` so that callers can
     read table images from it; it is pruned away when unused.
     """
-    event = ev.parse("value")
-    m = messages.withColumn("event", event)
+    # The parsed event is read by many expressions. Guarding it with the
+    # (always true, but nondeterministic) partition-id test keeps filters on
+    # decoded fields from being pushed below this projection, where each of
+    # them would parse the JSON text again.
+    event = F.when(F.spark_partition_id() >= 0, ev.parse("value"))
+    m = spread(messages).withColumn("event", event)
     after = ev.member(F.col("event"), "after")
     before = ev.member(F.col("event"), "before")
     table = ev.get(F.col("event"), "table", "string")
@@ -102,18 +120,19 @@ def drop_own_events(decoded: DataFrame, site: str) -> DataFrame:
 def first_delivery(events: DataFrame) -> DataFrame:
     """One row per ``event_id``: the delivery with the smallest (offset, topic, partition).
 
-    An aggregation rather than a window, so a hot event id is combined
-    map-side instead of landing whole in one task.
+    The winning position per id is found with a narrow aggregation (combined
+    map-side, so a hot event id never lands whole in one task) and the rows
+    are kept with a semi join; the event payload is not carried through the
+    aggregation.
     """
-    events = events.drop("event")
-    cols = [c for c in events.columns if c not in ("offset", "topic", "partition", "event_id")]
-    packed = F.struct(F.col("offset"), F.col("topic"), F.col("partition"), *[F.col(c) for c in cols])
-    return (
-        events.groupBy("event_id")
-        .agg(F.min(packed).alias("_first"))
-        .select("event_id", "_first.*")
-        .select(*events.columns)
+    pos = F.struct(F.col("offset"), F.col("topic"), F.col("partition"))
+    winners = (
+        events.select("event_id", "offset", "topic", "partition")
+        .groupBy("event_id")
+        .agg(F.min(pos).alias("_w"))
+        .select("event_id", "_w.*")
     )
+    return events.join(winners, ["event_id", "offset", "topic", "partition"], "left_semi")
 
 
 def not_in_ledger(events: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -133,7 +152,8 @@ def table_changes(accepted: DataFrame, spec: TableSpec) -> DataFrame:
     site, operation, incoming version ``v``, and per non-key column the image
     value ``a_<col>`` with its carried flag ``p_<col>``.
     """
-    after = ev.member(ev.parse("value"), "after")
+    event = F.col("event") if "event" in accepted.columns else ev.parse("value")
+    after = ev.member(event, "after")
     if spec.key == ("id",):
         keys = [F.col("key_id").alias("id")]
     else:
