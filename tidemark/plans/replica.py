@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -154,7 +155,8 @@ def apply_multi_table(spark: SparkSession, folder: str) -> DataFrame:
     reads its own slice.
     """
     use_utc(spark)
-    accepted = accepted_events(read_table(spark, folder, "change_messages"))
+    # Decoded once and kept on local disk: all four tables read their slice of it.
+    accepted = accepted_events(read_table(spark, folder, "change_messages")).persist(StorageLevel.MEMORY_AND_DISK)
     parts = []
     for spec in (USERS, ORDERS, ORDER_ITEMS, PRODUCTS):
         target = empty_table(spark, spec) if spec is PRODUCTS else stored_table(spark, folder, spec)
