@@ -48,17 +48,20 @@ def stamp_model(folder):
     return table, captured
 
 
-def test_stamp_versions(spark, sf001):
+@pytest.mark.parametrize("chunk_rows", [1 << 20, 7])
+def test_stamp_versions(spark, sf001, chunk_rows):
     want, _ = stamp_model(sf001)
-    got = {r["id"]: r.asDict() for r in capture.stamp_versions(spark, sf001).collect()}
+    got = {r["id"]: r.asDict() for r in capture.stamp_versions(spark, sf001, chunk_rows=chunk_rows).collect()}
     assert {k: tuple(plain(x) for x in v.values()) for k, v in got.items()} == \
         {k: tuple(plain(v[c]) for c in ("id", "name", "email", "version", "updated_at")) for k, v in want.items()}
 
 
-def test_capture_user_writes_skips_replicator(spark, sf001):
+@pytest.mark.parametrize("chunk_rows", [1 << 20, 5])
+def test_capture_user_writes_skips_replicator(spark, sf001, chunk_rows):
     _, captured = stamp_model(sf001)
     want = {w["write_id"]: (op, (new or old)["version"]) for w, op, old, new in captured if w["writer"] != REPLICATOR}
-    got = {r["write_id"]: (r["operation"], r["version"]) for r in capture.capture_user_writes(spark, sf001).collect()}
+    got = {r["write_id"]: (r["operation"], r["version"])
+           for r in capture.capture_user_writes(spark, sf001, chunk_rows=chunk_rows).collect()}
     assert got == want
 
 

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.model import REPLICATION_COLUMNS, REPLICATOR_WRITER, TableSpec
+from tidemark.operators.scan import Running, chunked_scan
 
 IMAGE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": IMAGE_TIME_FORMAT}
@@ -58,7 +59,7 @@ def suppress_replicated_writes(
     return writes.filter(~F.col("writer").eqNullSafe(F.lit(writer)) & table.isin(*captured_tables))
 
 
-def stamp_writes(writes: DataFrame, base: DataFrame, spec: TableSpec) -> DataFrame:
+def stamp_writes(writes: DataFrame, base: DataFrame, spec: TableSpec, chunk_rows: int = 1 << 20) -> DataFrame:
     """Each write with its effect on the table when applied in ``write_id`` order.
 
     INSERT of an absent key adds the row with the supplied version and time,
@@ -68,6 +69,8 @@ def stamp_writes(writes: DataFrame, base: DataFrame, spec: TableSpec) -> DataFra
     a present key. A write on the wrong presence changes nothing.
 
     Adds ``effective``, ``before`` (row before, a struct) and ``after`` (row after).
+    Every running value is a chunked scan (see ``operators.scan``), so a key
+    with a huge number of writes is spread over many tasks.
     """
     key = list(spec.key)
     business = [c for c in spec.value_columns if c not in dict(REPLICATION_COLUMNS)]
@@ -79,16 +82,16 @@ def stamp_writes(writes: DataFrame, base: DataFrame, spec: TableSpec) -> DataFra
         *key, *business, "version", "updated_at", F.lit(True).alias("_base"),
     )
     u = w.unionByName(b)
-    order = Window.partitionBy(*key).orderBy("write_id")
-    before_rows = order.rowsBetween(Window.unboundedPreceding, -1)
     op = F.col("operation")
-    presence_marker = F.when(op.isin("INSERT", "BASE"), F.lit(True)).when(op == "DELETE", F.lit(False))
-    present_before = F.coalesce(F.last(presence_marker, ignorenulls=True).over(before_rows), F.lit(False))
-    u = u.withColumn("present_before", present_before)
+
+    # Presence before each write: the last INSERT (or the stored row) or DELETE before it.
+    u = u.withColumn("_marker", F.when(op.isin("INSERT", "BASE"), F.lit(True)).when(op == "DELETE", F.lit(False)))
+    u = chunked_scan(u, key, "write_id", [Running("_present", "last", "_marker")], chunk_rows)
+    present_before = F.coalesce(F.col("_present"), F.lit(False))
     effective = (
         (op == "BASE")
-        | ((op == "INSERT") & ~F.col("present_before"))
-        | (op.isin("UPDATE", "DELETE") & F.col("present_before"))
+        | ((op == "INSERT") & ~present_before)
+        | (op.isin("UPDATE", "DELETE") & present_before)
     )
     replicator = F.col("writer").eqNullSafe(F.lit(REPLICATOR_WRITER))
     u = u.withColumn("effective", effective)
@@ -100,15 +103,15 @@ def stamp_writes(writes: DataFrame, base: DataFrame, spec: TableSpec) -> DataFra
         .when(op == "INSERT", F.coalesce(F.col("version"), F.lit(1).cast("long")))
         .when(supplied_version, F.col("version"))
     )
-    u = u.withColumn("_reset", is_reset).withColumn("_reset_value", F.when(is_reset, reset_value))
+    # Version after a write: the value set by the last reset (insert, stored row or a
+    # supplied version) plus the number of stamped updates since that reset.
     u = u.withColumn("_inc", (eff_update & ~supplied_version).cast("long"))
-    u = u.withColumn(
-        "_group", F.sum(F.col("_reset").cast("long")).over(order.rowsBetween(Window.unboundedPreceding, 0))
-    )
-    grp = Window.partitionBy(*key, "_group").orderBy("write_id")
-    incs = F.sum("_inc").over(grp.rowsBetween(Window.unboundedPreceding, 0))
-    start = F.first("_reset_value").over(grp.rowsBetween(Window.unboundedPreceding, 0))
-    version_after = F.when(incs == 0, start).otherwise(F.coalesce(start, F.lit(0).cast("long")) + incs)
+    u = chunked_scan(u, key, "write_id", [Running("_incs", "sum", "_inc", inclusive=True)], chunk_rows)
+    u = u.withColumn("_reset_at", F.when(is_reset, F.struct(reset_value.alias("value"), F.col("_incs").alias("incs"))))
+    u = chunked_scan(u, key, "write_id", [Running("_last_reset", "last", "_reset_at", inclusive=True)], chunk_rows)
+    since = F.col("_incs") - F.col("_last_reset.incs")
+    start = F.col("_last_reset.value")
+    version_after = F.when(since == 0, start).otherwise(F.coalesce(start, F.lit(0).cast("long")) + since)
     time_after = (
         F.when(op == "BASE", F.col("updated_at"))
         .when(op == "INSERT", F.coalesce(F.col("updated_at"), F.col("written_at")))
@@ -121,9 +124,9 @@ def stamp_writes(writes: DataFrame, base: DataFrame, spec: TableSpec) -> DataFra
     )
     writes_row = F.col("effective") & (op != "DELETE")
     u = u.withColumn("after", F.when(writes_row, row_after))
-    u = u.withColumn("before", F.last("after", ignorenulls=True).over(before_rows))
+    u = chunked_scan(u, key, "write_id", [Running("before", "last", "after")], chunk_rows)
     u = u.withColumn("before", F.when(F.col("effective") & op.isin("UPDATE", "DELETE"), F.col("before")))
-    return u.filter(~F.col("_base"))
+    return u.filter(~F.col("_base")).drop("_marker", "_present", "_inc", "_incs", "_reset_at", "_last_reset")
 
 
 def final_table(stamped: DataFrame, base: DataFrame, spec: TableSpec) -> DataFrame:

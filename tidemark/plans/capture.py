@@ -40,10 +40,10 @@ def _writes_and_base(spark: SparkSession, folder: str):
     return writes, base
 
 
-def stamp_versions(spark: SparkSession, folder: str) -> DataFrame:
+def stamp_versions(spark: SparkSession, folder: str, chunk_rows: int = 1 << 20) -> DataFrame:
     """Site A's users table after every application write, versions stamped as capture does."""
     writes, base = _writes_and_base(spark, folder)
-    stamped = cap.stamp_writes(writes, base, USERS)
+    stamped = cap.stamp_writes(writes, base, USERS, chunk_rows)
     final = cap.final_table(stamped, base.drop("updated_by"), USERS)
     return final.select("id", "name", "email", "version", "updated_at")
 
@@ -68,13 +68,13 @@ def capture_outbox(spark: SparkSession, folder: str, captured_only: bool = True)
     return cap.outbox_rows(changes, "write_id", F.col("written_at"))
 
 
-def capture_user_writes(spark: SparkSession, folder: str) -> DataFrame:
+def capture_user_writes(spark: SparkSession, folder: str, chunk_rows: int = 1 << 20) -> DataFrame:
     """Captured users writes (replication's own writes skipped) with the row they leave.
 
     For DELETE the row is the one removed.
     """
     writes, base = _writes_and_base(spark, folder)
-    stamped = cap.stamp_writes(writes, base, USERS)
+    stamped = cap.stamp_writes(writes, base, USERS, chunk_rows)
     kept = stamped.filter(F.col("effective") & ~F.col("writer").eqNullSafe(F.lit(REPLICATOR_WRITER)))
     row = F.when(F.col("operation") == "DELETE", F.col("before")).otherwise(F.col("after"))
     return kept.select(
