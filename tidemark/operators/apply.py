@@ -148,7 +148,9 @@ def apply_changes(
     )
 
     ev = ev.join(
-        s1.select(*key, "chunk", "carry_del", "total_del", "carry_prev_del", "seg_end"), [*key, "chunk"]
+        s1.select(*key, "chunk", "carry_del", "total_del", "carry_prev_del", "seg_end", "stored_present",
+                  "stored_e"),
+        [*key, "chunk"],
     )
     prev_del = F.when(F.col("prev_del_local").isNull(), F.col("carry_prev_del")).otherwise(
         F.col("prev_del_local")
@@ -181,12 +183,14 @@ def apply_changes(
         Window.unboundedPreceding, -1
     )
     ev = ev.withColumn("e_local", F.max("_ekey").over(w_seg))
+    # The stored state rode along from the first summary, so the stored table is read once here.
     s2 = ev.groupBy(*key, "chunk").agg(
         F.max(F.when(F.col("seg") == F.col("seg_end"), F.col("_ekey"))).alias("tail"),
         F.first("seg_end").alias("seg_end"),
         F.first("carry_del").alias("carry_del"),
+        F.first("stored_present").alias("stored_present"),
+        F.first("stored_e").alias("stored_e"),
     )
-    s2 = s2.join(stored, key, "left")
     run = F.max("tail").over(
         Window.partitionBy(*key, "seg_end").orderBy("chunk").rowsBetween(Window.unboundedPreceding, 0)
     )
