@@ -107,3 +107,20 @@ def test_order_items(spark, folder, order, job):
     expected = M.apply_log(stored(folder, "rep_order_items", key), events, key, ORDER_ITEMS.columns, order=order)
     got = as_dicts(getattr(R, job)(spark, folder), key)
     assert norm(got, ORDER_ITEMS.columns) == norm(expected, ORDER_ITEMS.columns)
+
+
+@pytest.mark.parametrize("batches", [3])
+def test_batches_equal_one_pass(spark, sf001, batches):
+    from tidemark.plans import consumer_batch
+
+    one = norm(as_dicts(R.apply_changelog(spark, sf001), ("id",)), USERS.columns)
+    split = norm(as_dicts(consumer_batch.apply_in_batches(spark, sf001, batches), ("id",)), USERS.columns)
+    assert split == one
+
+
+def test_replay_from_empty_matches_model(spark, sf001):
+    events = [d for d in M.accepted(rows(sf001, "change_messages")) if d["table_name"] == "users"]
+    upto = sorted(d["offset"] for d in events)[len(events) // 2]
+    want = M.apply_log({}, [d for d in events if d["offset"] <= upto], ("id",), USERS.columns)
+    got = as_dicts(R.replay_log(spark, sf001, upto=upto), ("id",))
+    assert norm(got, USERS.columns) == norm(want, USERS.columns)
