@@ -33,6 +33,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -77,6 +78,12 @@ class Applied:
     decisions: DataFrame
     spec: TableSpec
     frame: DataFrame | None = None
+    cached: tuple[DataFrame, ...] = ()
+
+    def release(self) -> None:
+        """Drop the cached change frame once the outputs are written."""
+        for df in self.cached:
+            df.unpersist()
 
 
 def apply_changes(
@@ -100,6 +107,9 @@ def apply_changes(
     key = list(spec.key)
     vals = spec.value_columns
     order_cols = ["seq", "tie"]
+    # The change frame feeds several branches (scans, summaries, the final merge).
+    # Kept once on executors, so decoding and deduplication run a single time.
+    changes = changes.persist(StorageLevel.MEMORY_AND_DISK)
 
     ev = (
         changes.withColumn("chunk", F.floor(F.col("seq") / F.lit(chunk_rows)).cast("long"))
@@ -260,7 +270,7 @@ def apply_changes(
             .alias(name)
         )
     table = joined.filter(keep).select(*merged)
-    return Applied(table=table, decisions=decisions, spec=spec, frame=ev)
+    return Applied(table=table, decisions=decisions, spec=spec, frame=ev, cached=(changes,))
 
 
 def keep_operations(changes: DataFrame, operations: tuple[str, ...]) -> DataFrame:
