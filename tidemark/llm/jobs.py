@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontaminate, language_id
+from tidemark.llm import decontaminate, language_id, order_minhash
 from tidemark.llm.text import in_fold
 from tidemark.sources.tables import read_table
 
@@ -28,3 +28,17 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language_id.train(documents.where(~held_out))
     found = documents.select("doc_id", held_out.alias("held_out"), language_id.language(F.col("text"), model).alias("found"))
     return found.select("doc_id", "held_out", "found.*")
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, and how near they are to each other."""
+    compared = order_minhash.edit_sensitivity(read_table(spark, folder, "documents"))
+    return compared.select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        order_minhash.to_text(F.col("fingerprint")).alias("fingerprint"),
+        order_minhash.to_text(F.col("edited_fingerprint")).alias("edited_fingerprint"),
+        "near_edited",
+        "near_next",
+    )
