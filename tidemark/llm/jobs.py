@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontaminate, language_id, order_minhash
+from tidemark.llm import decontaminate, language_id, order_minhash, pii, toxicity
 from tidemark.llm.text import in_fold
 from tidemark.sources.tables import read_table
 
@@ -42,3 +42,29 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         "near_edited",
         "near_next",
     )
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data found in every document, as spans and counts by kind."""
+    found = read_table(spark, folder, "documents").select("doc_id", pii.find_spans(F.col("text")).alias("found"))
+    count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    base = F.filter("found", lambda s: s["order"] < len(pii.BASE_KINDS))
+    return found.select(
+        "doc_id",
+        *[count(kind.name) for kind in pii.BASE_KINDS],
+        F.sha2(pii.describe(base), 256).alias("base_sha256"),
+        pii.describe(F.col("found")).alias("spans"),
+        F.array_max(F.transform("found", lambda s: s["score"])).alias("top_score"),
+    )
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels of four fifths of them; the rest are marked as held out."""
+    documents = read_table(spark, folder, "documents")
+    held_out = in_fold(F.col("doc_id"), 5, 0)
+    labels = read_table(spark, folder, "labels").where(~held_out).select("doc_id", "toxic")
+    model = toxicity.train(documents.select("doc_id", "text"), labels)
+    score = toxicity.toxicity(F.col("text"), model)
+    return documents.select("doc_id", held_out.alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.5).cast("int")
+    )
