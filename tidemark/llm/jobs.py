@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontaminate, language_id, order_minhash, pii, toxicity
+from tidemark.llm import decontaminate, kd_sharding, language_id, order_minhash, pii, toxicity
 from tidemark.llm.text import in_fold
 from tidemark.sources.tables import read_table
 
@@ -68,3 +68,9 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return documents.select("doc_id", held_out.alias("held_out"), score.alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int")
     )
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Places all documents in 16 shards of near equal bytes, with similar metadata side by side."""
+    placed = kd_sharding.shard(read_table(spark, folder, "documents"), shards=16)
+    return placed.withColumns({"law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")})
