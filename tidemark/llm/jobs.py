@@ -5,13 +5,18 @@ Texts and item ids that would make rows large are returned as SHA-256 digests.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontaminate, kd_sharding, language_id, order_minhash, pii, toxicity
+from tidemark.llm import decontaminate, kd_sharding, language_id, line_dedup, order_minhash, piece_codec, pii, toxicity
 from tidemark.llm.text import in_fold
 from tidemark.sources.tables import read_table
 
+PIECE_MODEL = "piece_bpe_32k.model"
+
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Words of each document that lie inside benchmark passages, and whether it is contaminated."""
@@ -74,3 +79,20 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Places all documents in 16 shards of near equal bytes, with similar metadata side by side."""
     placed = kd_sharding.shard(read_table(spark, folder, "documents"), shards=16)
     return placed.withColumns({"law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")})
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with one occurrence left of every repeated or nearly repeated line."""
+    return line_dedup.drop_repeated_lines(read_table(spark, folder, "documents"))
+
+
+def encoded_documents(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
+    """Piece ids of every document, and whether they decode to the same text.
+
+    ``model_file`` defaults to the 32,000-piece model in the folder that TOKENIZER_DIR names.
+    """
+    model = Path(model_file or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)).read_bytes()
+    documents = read_table(spark, folder, "documents")
+    ids = documents.select("doc_id", "text", piece_codec.encode(F.col("text"), model).alias("ids"))
+    same = piece_codec.decode(F.col("ids"), model).eqNullSafe(F.col("text"))
+    return ids.select("doc_id", F.coalesce(F.size("ids"), F.lit(0)).alias("n_ids"), "ids", same.alias("decodes_to_text"))
