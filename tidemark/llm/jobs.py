@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontaminate, kd_sharding, language_id, line_dedup, order_minhash, piece_codec, pii, toxicity
+from tidemark.llm import decontaminate, jaccard_join, kd_sharding, language_id, line_dedup, order_minhash, piece_codec, pii, suffix_tree_lm, toxicity
 from tidemark.llm.text import in_fold
 from tidemark.sources.tables import read_table
 
@@ -96,3 +96,15 @@ def encoded_documents(spark: SparkSession, folder: str, model_file: str | None =
     ids = documents.select("doc_id", "text", piece_codec.encode(F.col("text"), model).alias("ids"))
     same = piece_codec.decode(F.col("ids"), model).eqNullSafe(F.col("text"))
     return ids.select("doc_id", F.coalesce(F.size("ids"), F.lit(0)).alias("n_ids"), "ids", same.alias("decodes_to_text"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a model of nine tenths of them; the rest are marked as held out."""
+    documents = read_table(spark, folder, "documents")
+    held_out = in_fold(F.col("doc_id"), 10, 0)
+    return suffix_tree_lm.score(documents, ~held_out).withColumn("held_out", held_out)
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that have at least four fifths of their five-word shingles in common."""
+    return jaccard_join.similar_groups(read_table(spark, folder, "documents"))

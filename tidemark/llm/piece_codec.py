@@ -11,10 +11,12 @@ differently next to its predecessor.
 
 from __future__ import annotations
 
+import math
 import re
+from array import array
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -25,10 +27,14 @@ from pyspark.sql import functions as F
 SPACE = "▁"  # stands for a space inside pieces
 _STRETCH = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 _INDEXED = 200_000  # characters under one suffix array
-_REMEMBERED = 500_000  # pairs of pieces whose test is kept
+_REMEMBERED = 400_000  # pairs of pieces whose test is kept
 _OTHER = -1  # a character without a piece; it is written as bytes
 
 
+def _stretches(text: str) -> list[str]:
+    return _STRETCH.findall((SPACE + text).replace(" ", SPACE)) if text else []
+
+
 class PieceCodec:
     """The pieces of one model file with methods to encode and decode."""
 
@@ -44,7 +50,7 @@ class PieceCodec:
         self._byte_id = {int(self._pieces[i][3:5], 16): i for i in ids if vocabulary.is_byte(i)}
         written = {i: bytes([b]) for b, i in self._byte_id.items()}
         self._written = [written.get(i, piece.encode()) for i, piece in enumerate(self._pieces)]
-        self._compatible: dict[tuple[int, int], bool] = {}
+        self._compatible: dict[int, bool] = {}
         if len(self._byte_id) != 256 or any(SPACE in p.lstrip(SPACE) for p in self._id):
             raise ValueError("the model must have byte fallback and no piece with a space after a letter")
 
@@ -86,25 +92,54 @@ class PieceCodec:
         by_end = np.lexsort((start, start + length))
         return start[by_end], (start + length)[by_end], np.repeat(self._plain, count)[by_end]
 
-    def _merged(self, text: str) -> list[str]:
-        """Byte-pair merging of a short text, the best pair first, the leftmost among equals."""
-        parts = list(text)
-        while True:
+    @cached_property
+    def _merges(self) -> list[list[tuple[float, str, str]] | None]:
+        """How byte-pair merging builds each piece: score of every merge, and the first and last part after it.
+
+        The best pair merges first, the leftmost among equals. Pieces that merging never
+        reaches have None.
+        """
+        return [self._built(piece) if piece in self._id else None for piece in self._pieces]
+
+    def _built(self, piece: str) -> list[tuple[float, str, str]] | None:
+        parts, merges = list(piece), []
+        while len(parts) > 1:
             joined = [(-self._score[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self._score]
             if not joined:
-                return parts
-            at = min(joined)[1]
+                return None
+            score, at = min(joined)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            merges.append((-score, parts[0], parts[-1]))
+        return [*merges, (-math.inf, piece, piece)]
+
+    def _stay_apart(self, left: int, right: int) -> bool:
+        """Whether merging leaves two neighbours as they are: no merge across them may come before their own."""
+        of_left, of_right = self._merges[left], self._merges[right]
+        if of_left is None or of_right is None:
+            return False
+        i, j, end, begin = 0, 0, self._pieces[left][-1], self._pieces[right][0]
+        while True:
+            next_left, next_right = of_left[i][0], of_right[j][0]
+            across = self._score.get(end + begin)
+            if across is not None and across > next_left and across >= next_right:
+                return False
+            if next_left == next_right == -math.inf:
+                return True
+            if next_left >= next_right:
+                end, i = of_left[i][2], i + 1
+            else:
+                begin, j = of_right[j][1], j + 1
 
     def _fits(self, left: int, right: int) -> bool:
-        """Whether merging leaves these two neighbours as they are; ``_OTHER`` fits next to all whole pieces."""
-        known = self._compatible.get((left, right))
+        """Whether a piece may follow another; anything that merging can build may follow ``_OTHER``."""
+        if left == _OTHER:
+            return self._merges[right] is not None
+        pair = left << 20 | right
+        known = self._compatible.get(pair)
         if known is None:
-            parts = [self._pieces[i] for i in (left, right) if i != _OTHER]
-            known = self._merged("".join(parts)) == parts
             if len(self._compatible) >= _REMEMBERED:
                 self._compatible.clear()
-            self._compatible[left, right] = known
+            known = self._compatible[pair] = self._stay_apart(left, right)
         return known
 
     def _encode_stretches(self, stretches: list[str]) -> Iterator[list[int]]:
@@ -139,17 +174,29 @@ class PieceCodec:
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray | None]:
         """Ids of each text, equal to those of the model's own encoder. Null stays null, an empty text has none."""
-        cut = [None if t is None else _STRETCH.findall((SPACE + t).replace(" ", SPACE)) if t else [] for t in texts]
-        new = list(dict.fromkeys(s for stretches in cut for s in stretches or ()))
-        ids: dict[str, list[int]] = {}
+        number: defaultdict[str, int] = defaultdict()
+        number.default_factory = number.__len__
+        cut = [
+            None if t is None else np.fromiter(map(number.__getitem__, _stretches(t)), np.int64) for t in texts
+        ]
+        ids, lengths = array("i"), []
         block, size = [], 0
-        for i, stretch in enumerate(new):
+        for i, stretch in enumerate(number):
             block.append(stretch)
             size += len(stretch) + 1
-            if size >= _INDEXED or i == len(new) - 1:
-                ids.update(zip(block, self._encode_stretches(block), strict=True))
+            if size >= _INDEXED or i == len(number) - 1:
+                for found in self._encode_stretches(block):
+                    ids.extend(found)
+                    lengths.append(len(found))
                 block, size = [], 0
-        return [None if c is None else np.fromiter(chain.from_iterable(map(ids.__getitem__, c)), np.int32) for c in cut]
+        flat, length = np.array(ids, np.int32), np.array(lengths, np.int64)
+        first = np.cumsum(length) - length
+
+        def joined(at: np.ndarray) -> np.ndarray:
+            n = length[at]
+            return flat[np.arange(n.sum()) + np.repeat(first[at] - np.cumsum(n) + n, n)]
+
+        return [None if at is None else joined(at) for at in cut]
 
     def decode(self, ids: list[int] | np.ndarray | None) -> str | None:
         """The text of a list of ids. A piece's mark for a space is a space, also where a text held that mark itself."""
