@@ -1,11 +1,11 @@
 """Removes repeated and nearly repeated lines from a corpus.
 
-Lines are compared by their lower-case words, without numbers and punctuation.
-Equal lines are one form. Different forms get a 64-bit SimHash over their words.
-Hashes that differ in at most three bits agree in two of five blocks, so joining
-on each pair of blocks finds them all; candidates are confirmed by the edit
-distance of their words. Of each connected group of lines the corpus keeps one
-occurrence, the first by document and line number.
+Lines are compared in a normal form: lower-case letters and digits, with every
+number written as 0. Equal forms are one line. Different forms get a 64-bit
+SimHash over their words. Hashes that differ in at most three bits agree in two
+of five blocks, so joining on each pair of blocks finds them all; candidates
+are confirmed by the edit distance of their words. Of each connected group of lines the corpus
+keeps one occurrence, the first by document and line number.
 """
 
 from __future__ import annotations
@@ -15,20 +15,20 @@ from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tidemark.llm.components import connected
 from tidemark.llm.text import let
 
-NOT_LETTER = r"[\x00-\x60\x7B-\x7F]+"  # ASCII without a-z
 BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))  # first bit and width
 FLIPS = 3
-_LANES = 0x0001000100010001  # the lowest bits of four counters of 16 bits in a long
-_VOTES = 16_000  # words that such counters take with room for the comparison
+_LANES = 0x0001000100010001  # four counters of 16 bits in a long
+_MOST = 16_000  # words that such counters take with room for the comparison
 
 
-def _words(line: Column) -> Column:
-    return F.array_remove(F.split(F.lower(line), NOT_LETTER), "")
+def normal_form(line: Column) -> Column:
+    """Lower-case words and zeros for numbers, separated by single spaces."""
+    words = F.regexp_replace(F.lower(line), r"[^\p{L}\p{M}\p{N}]+", " ")
+    return F.trim(F.regexp_replace(words, r"\p{N}+", "0"))
 
 
 def _majority(hashes: Column) -> Column:
@@ -51,18 +51,20 @@ def simhash(words: Column) -> Column:
     """SimHash of an array of words. Very long lines vote by blocks of 16,000 words."""
 
     def build(hashes: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(hashes), F.lit(1)), F.lit(_VOTES))
-        votes = F.transform(starts, lambda at: let(F.slice(hashes, at, _VOTES), _majority))
+        starts = F.sequence(F.lit(1), F.greatest(F.size(hashes), F.lit(1)), F.lit(_MOST))
+        votes = F.transform(starts, lambda at: let(F.slice(hashes, at, _MOST), _majority))
         return let(votes, lambda v: F.when(F.size(v) == 1, v[0]).otherwise(_majority(v)))
 
     return let(F.transform(words, lambda w: F.xxhash64(w)), build)
 
 
-def _lines(documents: DataFrame) -> DataFrame:
-    """The lines of all documents with their place; rows that repeat an id and text count as one document."""
-    return documents.where("text is not null").select(
-        "doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("line", "raw")
+def _lines(documents: DataFrame, least_words: int) -> DataFrame:
+    """Lines of at least ``least_words`` words with their place, normal form and its hash."""
+    rows = documents.where("text is not null").select(
+        F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc"), F.posexplode(F.split("text", "\n")).alias("line", "raw")
     )
+    rows = rows.select("doc", "line", normal_form(F.col("raw")).alias("form")).withColumn("words", F.split("form", " "))
+    return rows.where(F.size("words") >= least_words).withColumn("form_hash", F.xxhash64("form"))
 
 
 def _near_pairs(forms: DataFrame) -> DataFrame:
@@ -72,21 +74,14 @@ def _near_pairs(forms: DataFrame) -> DataFrame:
         (F.shiftleft(block(*BLOCKS[i]), 13) + block(*BLOCKS[j]) + F.lit(n << 26)).alias("key")
         for n, (i, j) in enumerate(combinations(range(len(BLOCKS)), 2))
     ]
-    keyed = forms.select("form", "simhash", "n_words", F.explode(F.array(*keys)).alias("key"))
-    met = F.count("*").over(Window.partitionBy("key"))
-    keyed = keyed.withColumn("met", met).where("met > 1").drop("met").checkpoint()
-    other = keyed.select("key", *[F.col(c).alias(f"other_{c}") for c in ("form", "simhash", "n_words")])
+    keyed = forms.select("form_hash", "simhash", "n_chars", F.explode(F.array(*keys)).alias("key"))
+    other = keyed.select("key", *[F.col(c).alias(f"other_{c}") for c in ("form_hash", "simhash", "n_chars")])
     near = (
-        (F.col("form") < F.col("other_form"))
+        (F.col("form_hash") < F.col("other_form_hash"))
         & (F.bit_count(F.col("simhash").bitwiseXOR(F.col("other_simhash"))) <= FLIPS)
-        & (F.least("n_words", "other_n_words") >= 0.8 * F.greatest("n_words", "other_n_words"))
+        & (F.least("n_chars", "other_n_chars") >= 0.8 * F.greatest("n_chars", "other_n_chars"))
     )
-    return keyed.join(other, "key").where(near).select(F.col("form").alias("a"), F.col("other_form").alias("b")).distinct()
-
-
-def sent_to_all(rows: DataFrame, most: int = 1_000_000) -> DataFrame:
-    """Marks narrow rows for broadcast if they are few enough; otherwise Spark joins them by shuffle."""
-    return F.broadcast(rows) if rows.count() <= most else rows
+    return keyed.join(other, "key").where(near).select(F.col("form_hash").alias("a"), F.col("other_form_hash").alias("b")).distinct()
 
 
 def _as_letters(words: Column) -> Column:
@@ -95,30 +90,40 @@ def _as_letters(words: Column) -> Column:
     return F.decode(F.unhex(F.array_join(F.transform(words, letter), "")), "UTF-16BE")
 
 
+def sent_to_all(rows: DataFrame, most: int = 1_000_000) -> DataFrame:
+    """Marks narrow rows for broadcast if they are few enough; otherwise Spark joins them by shuffle."""
+    return F.broadcast(rows) if rows.count() <= most else rows
+
+
 def repeated_lines(documents: DataFrame, least_words: int = 5, similarity: float = 0.8) -> DataFrame:
-    """The numbers ``lines`` (from 0) of the lines to remove, by ``doc_id`` and ``text_hash``."""
-    split = _lines(documents).withColumn("words", _words(F.col("raw")))
-    long = split.withColumn("n_words", F.size("words")).where(F.col("n_words") >= least_words)
-    lines = long.select(
-        "doc_id", "text_hash", "line", "n_words", F.xxhash64("words").alias("form"), simhash(F.col("words")).alias("simhash")
-    ).checkpoint()
-    place = F.struct("doc_id", "text_hash", "line")
-    forms = lines.groupBy("form").agg(
-        F.min(place).alias("first"), F.min("simhash").alias("simhash"), F.min("n_words").alias("n_words"), F.count("*").alias("n")
-    ).checkpoint()
+    """The lines to remove: ``doc`` (a struct of id and text hash) and their numbers ``lines`` from 0."""
+    lines = _lines(documents, least_words)
+    place = F.struct("doc", "line")
+    forms = (
+        lines.select("form_hash", "doc", "line", simhash(F.col("words")).alias("simhash"), F.length("form").alias("n_chars"))
+        .groupBy("form_hash")
+        .agg(F.min(place).alias("first"), F.min("simhash").alias("simhash"), F.min("n_chars").alias("n_chars"), F.count("*").alias("n"))
+        .checkpoint()
+    )
     pairs = _near_pairs(forms).checkpoint()
-
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("form")).distinct().join(forms, "form").select("form", "first.*")
-    texts = _lines(documents).join(sent_to_all(ends), ["text_hash", "line"]).groupBy("form").agg(F.first("raw").alias("raw"))
-    texts = texts.select("form", _as_letters(_words(F.col("raw"))).alias("letters")).checkpoint()
+    ends = sent_to_all(pairs.select(F.explode(F.array("a", "b")).alias("form_hash")).distinct())
+    texts = lines.select("form_hash", "form").join(ends, "form_hash", "left_semi").dropDuplicates(["form_hash"])
+    texts = texts.select("form_hash", _as_letters(F.split("form", " ")).alias("letters")).checkpoint()
     both = pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
-    most = f"cast({1 - similarity:.6f} * greatest(length(left), length(right)) as int)"
-    groups = connected(both.where(F.expr(f"levenshtein(left, right, {most}) >= 0")).select("a", "b"))
+    most = f"cast({1 - similarity} * greatest(length(left), length(right)) as int)"
+    alike = both.where(F.expr(f"levenshtein(left, right, {most}) >= 0")).select("a", "b")
+    groups = connected(alike)
 
-    grouped = forms.join(groups, forms.form == groups.node, "left").withColumn("root", F.coalesce("root", "form"))
+    grouped = forms.join(groups, forms.form_hash == groups.node, "left").withColumn("root", F.coalesce("root", "form_hash"))
     keepers = grouped.groupBy("root").agg(F.min("first").alias("kept"), F.sum("n").alias("copies")).where("copies > 1")
-    repeated = lines.join(grouped.join(keepers, "root").select("form", "kept"), "form").where(place != F.col("kept"))
-    return repeated.groupBy("doc_id", "text_hash").agg(F.collect_set("line").alias("lines")).checkpoint()
+    kept = grouped.join(keepers, "root").select("form_hash", "kept").checkpoint()
+    return (
+        lines.select("form_hash", "doc", "line")
+        .join(sent_to_all(kept), "form_hash")
+        .where(place != F.col("kept"))
+        .groupBy("doc")
+        .agg(F.collect_set("line").alias("lines"))
+    )
 
 
 def drop_repeated_lines(documents: DataFrame, least_words: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -129,7 +134,9 @@ def drop_repeated_lines(documents: DataFrame, least_words: int = 5, similarity:
     share an id and text are copies of each other in the same place: they keep
     or lose the same lines. ``n_chars``, where present, follows the new text.
     """
-    removed = sent_to_all(repeated_lines(documents, least_words, similarity).toDF("_doc_id", "_text_hash", "_lines"))
+    removed = repeated_lines(documents, least_words, similarity).select(
+        F.col("doc.doc_id").alias("_doc_id"), F.col("doc.text_hash").alias("_text_hash"), F.col("lines").alias("_lines")
+    )
     same = documents.doc_id.eqNullSafe(removed._doc_id) & (F.xxhash64(documents.text) == removed._text_hash)
     left = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_lines", i))
     changed = documents.join(removed, same, "left").withColumns(
