@@ -233,8 +233,8 @@ def delivery_delay_quantiles(spark: SparkSession, folder: str, accuracy: int = 1
     )
 
 
-def approx_changed_keys(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct rows changed per table and hour (HyperLogLog++, 1 % standard error)."""
+def approx_changed_keys(spark: SparkSession, folder: str, size_log2: int = 14) -> DataFrame:
+    """Approximate distinct rows changed per table and hour, from sketches of 2**``size_log2`` counters (under 1 % standard error)."""
     v = consume.validate_messages(messages(spark, folder)).filter(F.col("reason").isNull())
     key = F.when(
         F.col("table_name") == "order_items",
@@ -243,5 +243,5 @@ def approx_changed_keys(spark: SparkSession, folder: str, rsd: float = 0.01) ->
     return (
         v.withColumn("hour", F.date_trunc("hour", F.col("ts")))
         .groupBy("table_name", "hour")
-        .agg(F.approx_count_distinct(key, rsd).cast("long").alias("changed_keys"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(key, size_log2)).cast("long").alias("changed_keys"))
     )

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -151,12 +150,10 @@ def resolve_custom_policy(
 def apply_multi_table(spark: SparkSession, folder: str) -> DataFrame:
     """Each event goes to the table it names; every table is applied independently.
 
-    Decoding and deduplication run once over the mixed stream; each table then
-    reads its own slice.
+    Each table reads its own slice of the decoded and deduplicated stream.
     """
     use_utc(spark)
-    # Decoded once and kept on local disk: all four tables read their slice of it.
-    accepted = accepted_events(read_table(spark, folder, "change_messages")).persist(StorageLevel.MEMORY_AND_DISK)
+    accepted = accepted_events(read_table(spark, folder, "change_messages"))
     parts = []
     for spec in (USERS, ORDERS, ORDER_ITEMS, PRODUCTS):
         target = empty_table(spark, spec) if spec is PRODUCTS else stored_table(spark, folder, spec)
