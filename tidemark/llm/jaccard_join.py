@@ -15,38 +15,57 @@ are still in different groups are compared with each other.
 
 from __future__ import annotations
 
+from functools import lru_cache, partial
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
+from pyspark.sql.types import ArrayType, BooleanType, LongType
 from pyspark.sql.window import Window
 
 from tidemark.llm.components import connected
 from tidemark.llm.line_dedup import sent_to_all
-from tidemark.llm.text import WHITE_SPACE, let, split_words
 
 SHINGLE = 5
 _COUNTERS = 1 << 20  # shingle frequencies are counted by hash in so many counters
 _FREQUENT = 3  # a shingle is frequent if its counter holds more than so many times the mean
 _CENTRES = 3
+_STEP = np.uint64(0x9E3779B97F4A7C15)  # an odd factor that tells the places of words in a run apart
+
+
+class _WordHashes(dict):
+    """Hashes of words as bytes, each computed once."""
 
+    def __missing__(self, word: bytes) -> int:
+        self[word] = found = xxhash.xxh64_intdigest(word)
+        return found
 
-def shingles(text: Column, n: int = SHINGLE) -> Column:
-    """Sorted distinct hashes of all runs of ``n`` words; a shorter text is one run, one without words has none."""
 
-    def build(words: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - n, F.lit(0)))
-        runs = F.transform(starts, lambda i: F.xxhash64(*[F.get(words, i + j) for j in range(n)]))
-        return F.when(F.size(words) > 0, F.array_sort(F.array_distinct(runs))).otherwise(F.array().cast("array<long>"))
+def _members(text: str | None, hashes: _WordHashes, n: int = SHINGLE) -> np.ndarray:
+    """Sorted distinct hashes of all runs of ``n`` words; ``bytes`` lower-cases A-Z only and splits at ASCII white space."""
+    words = (text or "").encode("utf-8", "replace").lower().split()
+    if not words:
+        return np.zeros(0, np.int64)
+    found = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+    size = min(n, len(words))
+    runs = np.zeros(len(words) - size + 1, np.uint64)
+    for i in range(size):
+        runs = runs * _STEP + found[i : i + len(runs)]
+    return np.unique(runs.view(np.int64))
 
-    return let(split_words(text, WHITE_SPACE), build)
 
+@F.pandas_udf(ArrayType(LongType()))
+def shingles(texts: pd.Series) -> pd.Series:
+    """The set of five-word shingles of each text. A shorter text is one shingle; one without words, or null, has none."""
+    hashes = _WordHashes()
+    return pd.Series([_members(t, hashes) for t in texts], index=texts.index, dtype=object)
 
-def _frequent_counters(sets: DataFrame) -> np.ndarray:
+
+def _frequent_counters(sets: DataFrame, total: int) -> np.ndarray:
     """Which counters hold frequent shingles; at most a third of them can."""
     counts = sets.select(F.explode("set").alias("x")).groupBy(F.pmod("x", F.lit(_COUNTERS)).cast("int").alias("counter")).count()
-    total = counts.agg(F.sum("count")).first()[0] or 0
     most = max(_FREQUENT * total / _COUNTERS, 30)
     found = counts.where(F.col("count") > most).select("counter").toPandas()
     frequent = np.zeros(_COUNTERS, bool)
@@ -71,54 +90,58 @@ def _short_lists(frequent: np.ndarray, percent: int):
     return rarest
 
 
-def _reaches(percent: int):
-    """Whether two sorted sets share enough: the members of the smaller are searched in the larger."""
+def _similar(percent: int):
+    """Whether two texts share enough shingles: those of the smaller set are searched in the larger."""
 
     @F.pandas_udf(BooleanType())
     def probe(left: pd.Series, right: pd.Series) -> pd.Series:
+        members = lru_cache(64)(partial(_members, hashes=_WordHashes()))
+
         def enough(a: np.ndarray, b: np.ndarray) -> bool:
             a, b = (a, b) if len(a) <= len(b) else (b, a)
             common = int((b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a).sum())
             return 100 * common >= percent * (len(a) + len(b) - common)
 
-        return pd.Series([enough(a, b) for a, b in zip(left, right)], dtype=bool)
+        return pd.Series([enough(members(a), members(b)) for a, b in zip(left, right)], dtype=bool)
 
     return probe
 
 
-def _confirmed(pairs: DataFrame, classes: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
-    """The pairs of classes ``a, b`` that are similar, checked on their whole sets."""
+def _confirmed(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
+    """The pairs of documents ``a, b`` that are similar, checked on their whole texts."""
     pairs = pairs.checkpoint()
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    rows = documents.join(sent_to_all(ends.select(F.col("id").alias("doc_id"))), "doc_id", "left_semi")
-    sets = rows.groupBy(F.col("doc_id").alias("id")).agg(F.first("text").alias("text")).select("id", shingles(F.col("text")).alias("set"))
-    sets = sets.checkpoint()
-    both = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
-    return both.where(_reaches(percent)("left", "right")).select("a", "b").checkpoint()
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    texts = documents.where("text is not null").select("doc_id", "text").join(sent_to_all(ends), "doc_id", "left_semi")
+    both = pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
+    return both.where(_similar(percent)("left", "right")).select("a", "b").checkpoint()
 
 
 def similar_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
     """Groups documents by links between texts whose shingles overlap by ``percent`` of their union.
 
     Returns ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that
-    can be reached by links. Documents without words are linked with nothing. Of
-    rows that share an id all are returned, in the group of their first text. Rows
+    can be reached by links. Documents without words are linked with nothing. Rows
+    that share an id are all returned, and those with words are in one group. Rows
     without an id are returned without a group and link nothing.
     """
-    sets = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("set", shingles(F.col("text")))
+    sets = documents.select("doc_id", shingles(F.col("text")).alias("set"))
     signature = F.struct(F.xxhash64("set").alias("hash"), F.hash("set").alias("more"), F.size("set").alias("n"))
     rows = sets.select("doc_id", signature.alias("signature")).checkpoint()
     filled = rows.where("signature.n > 0 and doc_id is not null")
-    classes = filled.groupBy("signature").agg(F.min("doc_id").alias("id"))
+    classes = filled.groupBy("signature").agg(F.min("doc_id").alias("id")).checkpoint()
+    total = classes.agg(F.coalesce(F.sum("signature.n"), F.lit(0))).first()[0]
     ids = sent_to_all(classes.select(F.col("id").alias("doc_id")))
-    one_each = sets.join(ids, "doc_id", "left_semi").select(F.col("doc_id").alias("id"), "set")
+    firsts = documents.select("doc_id", "text").join(ids, "doc_id", "left_semi")
+    one_each = firsts.select(F.col("doc_id").alias("id"), shingles(F.col("text")).alias("set"))
 
-    lists = one_each.select("id", F.size("set").alias("n"), F.posexplode(_short_lists(_frequent_counters(one_each), percent)("set")).alias("at", "x"))
+    rarest = _short_lists(_frequent_counters(one_each, total), percent)
+    lists = one_each.select("id", F.size("set").alias("n"), F.posexplode(rarest("set")).alias("at", "x"))
     met = F.count("*").over(Window.partitionBy("x"))
     lists = lists.withColumn("met", met).where("met > 1").drop("met").checkpoint()
+    members = lists.select("id").distinct().checkpoint()
 
     links = None
-    groups = lists.select("id").distinct().withColumn("root", F.col("id"))
+    groups = members.withColumn("root", F.col("id"))
     for centre in range(_CENTRES + 1):
         placed = lists.join(groups, "id")
         split = placed.groupBy("x").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min(F.struct(F.xxhash64("id", F.lit(centre)), "id", "root", "n")).alias("c")).where("low < high")
@@ -133,10 +156,10 @@ def similar_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
             pairs = open_lists.join(other, "x").where(fits)
         sized = 100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n")
         pairs = pairs.where(sized).select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
-        found = _confirmed(pairs, classes, documents, percent)
+        found = _confirmed(pairs, documents, percent)
         links = found if links is None else links.union(found)
         roots = connected(links)
-        groups = lists.select("id").distinct().join(roots.withColumnRenamed("node", "id"), "id", "left").select("id", F.coalesce("root", "id").alias("root"))
+        groups = members.join(roots.withColumnRenamed("node", "id"), "id", "left").select("id", F.coalesce("root", "id").alias("root"))
 
     named = classes.join(roots, classes.id == roots.node, "left").select("signature", F.coalesce("root", "id").alias("component_id"))
     return rows.join(named, "signature", "left").select(
