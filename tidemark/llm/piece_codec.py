@@ -1,8 +1,8 @@
 """Encodes texts to SentencePiece ids and back, for byte-pair models with byte fallback.
 
-A batch of texts is cut into stretches that no piece can cross, each of which is
-encoded once. The different stretches are joined into one text and indexed with
-a suffix array; a binary search per piece gives every place where it occurs.
+A batch of texts is cut into stretches that no piece can cross. Stretches that
+earlier batches did not have are joined into one text and indexed with a suffix
+array; a binary search per piece gives every place where it occurs.
 Sorted by position, these occurrences are the edges of a lattice. It is relaxed
 from left to right: each position keeps the piece that ends the encoding of the
 text before it, which is the one that byte-pair merging would not join or split
@@ -17,6 +17,7 @@ from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -25,14 +26,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPACE = "▁"  # stands for a space inside pieces
-_STRETCH = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+_STRETCH = re.compile(" *[^ ]+| +")
 _INDEXED = 200_000  # characters under one suffix array
 _REMEMBERED = 400_000  # pairs of pieces whose test is kept
+_KEPT = 2_000_000  # characters of encoded stretches that later batches may use again
 _OTHER = -1  # a character without a piece; it is written as bytes
 
 
 def _stretches(text: str) -> list[str]:
-    return _STRETCH.findall((SPACE + text).replace(" ", SPACE)) if text else []
+    return _STRETCH.findall(" " + text.replace(SPACE, " ")) if text else []
 
 
 class PieceCodec:
@@ -51,6 +53,7 @@ class PieceCodec:
         written = {i: bytes([b]) for b, i in self._byte_id.items()}
         self._written = [written.get(i, piece.encode()) for i, piece in enumerate(self._pieces)]
         self._compatible: dict[int, bool] = {}
+        self._forget()
         if len(self._byte_id) != 256 or any(SPACE in p.lstrip(SPACE) for p in self._id):
             raise ValueError("the model must have byte fallback and no piece with a space after a letter")
 
@@ -144,7 +147,7 @@ class PieceCodec:
 
     def _encode_stretches(self, stretches: list[str]) -> Iterator[list[int]]:
         """Ids of each stretch. A line break, which no piece holds, keeps them apart in the index."""
-        text = "\n".join(stretches)
+        text = "\n".join(stretches).replace(" ", SPACE)
         start, end, piece = (x.tolist() for x in self._edges(text))
         last, back = [_OTHER] * (len(text) + 1), list(range(-1, len(text)))
         at, n_edges, begin = 0, len(end), 0
@@ -172,24 +175,34 @@ class PieceCodec:
             yield ids
             begin = stop + 1
 
-    def encode(self, texts: list[str | None]) -> list[np.ndarray | None]:
-        """Ids of each text, equal to those of the model's own encoder. Null stays null, an empty text has none."""
-        number: defaultdict[str, int] = defaultdict()
-        number.default_factory = number.__len__
-        cut = [
-            None if t is None else np.fromiter(map(number.__getitem__, _stretches(t)), np.int64) for t in texts
-        ]
-        ids, lengths = array("i"), []
+    def _forget(self) -> None:
+        """Starts without encoded stretches: their numbers, the ids of all in a row, and how many each has."""
+        self._number: defaultdict[str, int] = defaultdict()
+        self._number.default_factory = self._number.__len__
+        self._ids, self._lengths, self._size = array("i"), array("q"), 0
+
+    def _encode_new(self) -> None:
+        """Encodes the stretches that have a number but no ids yet, some under each suffix array."""
         block, size = [], 0
-        for i, stretch in enumerate(number):
+        new = list(islice(self._number, len(self._lengths), None))
+        for i, stretch in enumerate(new, 1):
             block.append(stretch)
             size += len(stretch) + 1
-            if size >= _INDEXED or i == len(number) - 1:
+            if size >= _INDEXED or i == len(new):
                 for found in self._encode_stretches(block):
-                    ids.extend(found)
-                    lengths.append(len(found))
+                    self._ids.extend(found)
+                    self._lengths.append(len(found))
+                self._size += size
                 block, size = [], 0
-        flat, length = np.array(ids, np.int32), np.array(lengths, np.int64)
+
+    def encode(self, texts: list[str | None]) -> list[np.ndarray | None]:
+        """Ids of each text, equal to those of the model's own encoder. Null stays null, an empty text has none."""
+        if self._size > _KEPT:
+            self._forget()
+        number = self._number.__getitem__
+        cut = [None if t is None else np.fromiter(map(number, _stretches(t)), np.int64) for t in texts]
+        self._encode_new()
+        flat, length = np.array(self._ids, np.int32), np.array(self._lengths, np.int64)
         first = np.cumsum(length) - length
 
         def joined(at: np.ndarray) -> np.ndarray:
