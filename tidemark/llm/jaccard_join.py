@@ -19,6 +19,7 @@ from functools import lru_cache, partial
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from pyspark.sql.window import Window
 
 from tidemark.llm.components import connected
 from tidemark.llm.line_dedup import sent_to_all
+from tidemark.llm.text import list_items
 
 SHINGLE = 5
 _COUNTERS = 1 << 20  # shingle frequencies are counted by hash in so many counters
@@ -53,14 +55,15 @@ def _members(text: str | None, hashes: _WordHashes, n: int = SHINGLE) -> np.ndar
     runs = np.zeros(len(words) - size + 1, np.uint64)
     for i in range(size):
         runs = runs * _STEP + found[i : i + len(runs)]
-    return np.unique(runs.view(np.int64))
+    runs = np.sort(runs.view(np.int64))
+    return runs[np.append(True, runs[1:] != runs[:-1])]
 
 
-@F.pandas_udf(ArrayType(LongType()))
-def shingles(texts: pd.Series) -> pd.Series:
+@F.arrow_udf(ArrayType(LongType()))
+def shingles(texts: pa.Array) -> pa.Array:
     """The set of five-word shingles of each text. A shorter text is one shingle; one without words, or null, has none."""
     hashes = _WordHashes()
-    return pd.Series([_members(t, hashes) for t in texts], index=texts.index, dtype=object)
+    return pa.array([_members(t, hashes) for t in texts.to_pylist()], pa.list_(pa.int64()))
 
 
 def _frequent_counters(sets: DataFrame, total: int) -> np.ndarray:
@@ -76,8 +79,8 @@ def _frequent_counters(sets: DataFrame, total: int) -> np.ndarray:
 def _short_lists(frequent: np.ndarray, percent: int):
     """The rarest shingles of a set, as many as it may lose and still be similar, plus one."""
 
-    @F.pandas_udf("array<long>")
-    def rarest(sets: pd.Series) -> pd.Series:
+    @F.arrow_udf(ArrayType(LongType()))
+    def rarest(sets: pa.Array) -> pa.Array:
         is_frequent = np.unpackbits(frequent).astype(bool)
 
         def pick(members: np.ndarray) -> np.ndarray:
@@ -85,7 +88,7 @@ def _short_lists(frequent: np.ndarray, percent: int):
             order = np.argsort(is_frequent[members % _COUNTERS], kind="stable")
             return members[order[: len(members) - needed + 1]]
 
-        return sets.map(pick)
+        return pa.array(map(pick, list_items(sets)), pa.list_(pa.int64()))
 
     return rarest
 

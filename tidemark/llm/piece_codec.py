@@ -20,10 +20,13 @@ from functools import cached_property
 from itertools import islice
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType
+
+from tidemark.llm.text import list_items
 
 SPACE = "▁"  # stands for a space inside pieces
 _STRETCH = re.compile(" *[^ ]+| +")
@@ -215,7 +218,7 @@ class PieceCodec:
         """The text of a list of ids. A piece's mark for a space is a space, also where a text held that mark itself."""
         if ids is None:
             return None
-        text = b"".join(map(self._written.__getitem__, ids))
+        text = b"".join(map(self._written.__getitem__, np.asarray(ids).tolist()))
         return text.decode("utf-8", "replace").replace(SPACE, " ")[1:]
 
 
@@ -230,9 +233,9 @@ def _codec(model: bytes, held: dict[int, PieceCodec] = {}) -> PieceCodec:
 def encode(text: Column, model: bytes) -> Column:
     """Piece ids of a text column as an array of integers. ``model`` is the content of a model file."""
 
-    @F.pandas_udf("array<int>")
-    def ids(texts: pd.Series) -> pd.Series:
-        return pd.Series(_codec(model).encode(texts.tolist()), index=texts.index, dtype=object)
+    @F.arrow_udf(ArrayType(IntegerType()))
+    def ids(texts: pa.Array) -> pa.Array:
+        return pa.array(_codec(model).encode(texts.to_pylist()), pa.list_(pa.int32()))
 
     return ids(text)
 
@@ -240,8 +243,8 @@ def encode(text: Column, model: bytes) -> Column:
 def decode(ids: Column, model: bytes) -> Column:
     """The text of a column of piece ids."""
 
-    @F.pandas_udf("string")
-    def text(series: pd.Series) -> pd.Series:
-        return series.map(_codec(model).decode)
+    @F.arrow_udf(StringType())
+    def text(lists: pa.Array) -> pa.Array:
+        return pa.array(map(_codec(model).decode, list_items(lists)), pa.string())
 
     return text(ids)

@@ -1,9 +1,11 @@
-"""Column expressions for text that several operators share."""
+"""Helpers for texts and lists that several operators share."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,3 +39,10 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
     """Whether a document falls in a fixed fold by its id; null ids fall in none."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds == fold, F.lit(False))
+
+
+def list_items(lists: pa.ListArray) -> Iterator[np.ndarray | None]:
+    """The numbers of each list as a view, None for a null list."""
+    numbers, ends = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy()
+    for begin, end, known in zip(ends[:-1].tolist(), ends[1:].tolist(), lists.is_valid().to_pylist()):
+        yield numbers[begin:end] if known else None
