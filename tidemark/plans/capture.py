@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.model import PRODUCTS, REPLICATION_COLUMNS, REPLICATOR_WRITER, USERS, TableSpec
 from tidemark.operators import capture as cap
 from tidemark.operators.apply import apply_changes
-from tidemark.sources.tables import as_utc, read_table, use_utc
+from tidemark.sources.tables import as_utc, read_table, use_utc, work_path
 
 NOW = "2025-04-01 00:00:00"
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
@@ -48,10 +48,20 @@ def stamp_versions(spark: SparkSession, folder: str, chunk_rows: int = 1 << 20)
     return final.select("id", "name", "email", "version", "updated_at")
 
 
-def capture_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """One change record per write that changes a users row, with its before and after images."""
+def capture_changes(spark: SparkSession, folder: str, queue: str | None = None) -> DataFrame:
+    """One change record per write that changes a users row, with its before and after images.
+
+    The records are appended as outbox rows to the table at ``queue``, by default
+    a new folder. The outbox id is the ``write_id``, so a repeated capture gives
+    the same events again.
+    """
     writes, base = _writes_and_base(spark, folder)
-    return cap.captured_changes(cap.stamp_writes(writes, base, USERS), USERS)
+    path = work_path(spark, "captured_changes")
+    cap.captured_changes(cap.stamp_writes(writes, base, USERS), USERS).write.parquet(path)
+    changes = spark.read.parquet(path)
+    rows = cap.outbox_rows(changes.join(writes.select("write_id", "written_at"), "write_id"), "write_id", F.col("written_at"))
+    rows.write.mode("append").parquet(queue or work_path(spark, "replication_queue"))
+    return changes
 
 
 def capture_outbox(spark: SparkSession, folder: str, captured_only: bool = True) -> DataFrame:
@@ -99,8 +109,12 @@ def snapshots(spark: SparkSession, folder: str, snapshot_id: int) -> DataFrame:
     return s.drop("snapshot_id", "snapshot_at").dropDuplicates()
 
 
-def capture_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
-    """INSERT, UPDATE and DELETE records for products between snapshot 1 and snapshot 2."""
+def capture_snapshot_diff(spark: SparkSession, folder: str, queue: str | None = None) -> DataFrame:
+    """INSERT, UPDATE and DELETE records for products between snapshot 1 and snapshot 2.
+
+    Their outbox rows are appended to the table at ``queue``, by default a new folder.
+    """
+    snapshot_outbox(spark, folder).write.mode("append").parquet(queue or work_path(spark, "replication_queue"))
     d = cap.snapshot_diff(snapshots(spark, folder, 1), snapshots(spark, folder, 2), ["id"], PRODUCT_COMPARED)
     return d.select(
         "id", "operation", F.col("before.version").alias("before_version"),
@@ -109,15 +123,15 @@ def capture_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def snapshot_outbox(spark: SparkSession, folder: str) -> DataFrame:
-    """Outbox rows for the snapshot changes; the snapshot number is the order, the key the id."""
+    """Outbox rows for the snapshot changes; their ids are hashes of snapshot number, key and operation."""
     d = cap.snapshot_diff(snapshots(spark, folder, 1), snapshots(spark, folder, 2), ["id"], PRODUCT_COMPARED)
     cols = ["id", "sku", "name", "price", "deleted_at", "version", "updated_at", "updated_by"]
     d = d.select(
-        "id", F.lit("products").alias("table_name"), "operation",
+        F.xxhash64(F.lit(2), "id", "operation").alias("change_id"), F.lit("products").alias("table_name"), "operation",
         F.when(F.col("_in_o"), cap.row_image(cols, "before")).alias("before_json"),
         F.when(F.col("_in_n"), cap.row_image(cols, "after")).alias("after_json"),
     )
-    return cap.outbox_rows(d, "id", F.lit(as_utc(NOW)))
+    return cap.outbox_rows(d, "change_id", F.lit(as_utc(NOW)))
 
 
 def capture_roundtrip_check(spark: SparkSession, folder: str) -> DataFrame:

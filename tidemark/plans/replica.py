@@ -69,7 +69,9 @@ def apply_updates(spark: SparkSession, folder: str) -> DataFrame:
 
 def apply_deletes(spark: SparkSession, folder: str) -> DataFrame:
     """Only DELETE events applied: every stored row whose id is deleted is removed."""
-    return _users_only(spark, folder, ("DELETE",))
+    use_utc(spark)
+    deleted = users_changes(spark, folder).where("operation = 'DELETE'").select("id")
+    return stored_table(spark, folder, USERS).join(deleted, "id", "left_anti")
 
 
 def apply_partial_images(spark: SparkSession, folder: str) -> DataFrame:
