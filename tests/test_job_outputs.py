@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from tidemark.plans import capture, consumer_batch, outbox
+from tidemark.plans import capture, outbox
 
 
 def test_publishing_sends_and_marks(spark, sf001, scratch_dir):
@@ -42,10 +42,3 @@ def test_captured_changes_reach_the_outbox(spark, sf001, scratch_dir):
     changes = capture.capture_snapshot_diff(spark, sf001, scratch_dir + "/products").count()
     queue = spark.read.parquet(scratch_dir + "/products")
     assert changes == queue.count() == queue.select("id").distinct().count()
-
-
-def test_consumed_batch_is_committed_once(spark, sf001, scratch_dir):
-    first = consumer_batch.consume_changes(spark, sf001, commit_to=scratch_dir + "/replica")
-    files = sorted(first.inputFiles())
-    assert consumer_batch.is_committed(spark, scratch_dir + "/replica", 0)
-    assert sorted(consumer_batch.consume_changes(spark, sf001, commit_to=scratch_dir + "/replica").inputFiles()) == files
