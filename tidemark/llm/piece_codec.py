@@ -13,9 +13,7 @@ from __future__ import annotations
 
 import math
 import re
-from array import array
 from collections import defaultdict
-from collections.abc import Iterator
 from functools import cached_property
 from itertools import islice
 
@@ -30,9 +28,9 @@ from tidemark.llm.text import list_items
 
 SPACE = "▁"  # stands for a space inside pieces
 _STRETCH = re.compile(" *[^ ]+| +")
-_INDEXED = 200_000  # characters under one suffix array
-_REMEMBERED = 400_000  # pairs of pieces whose test is kept
-_KEPT = 2_000_000  # characters of encoded stretches that later batches may use again
+_INDEXED = 500_000  # characters under one suffix array
+_REMEMBERED = 1_000_000  # pairs of pieces whose test is kept
+_KEPT = 6_000_000  # characters of encoded stretches that later batches may use again
 _OTHER = -1  # a character without a piece; it is written as bytes
 
 
@@ -83,7 +81,7 @@ class PieceCodec:
         return self._codes[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)]
 
     def _edges(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start, end and id of every occurrence of every piece, by end and then from long to short."""
+        """Start, length and id of every occurrence of every piece."""
         width = 2 * self._longest
         padded = np.frombuffer(self._code(text).tobytes() + bytes(width), np.uint8)
         suffixes = np.lib.stride_tricks.sliding_window_view(padded, width)[: 2 * len(text) : 2]
@@ -93,10 +91,8 @@ class PieceCodec:
         first, last = np.searchsorted(ordered, least, "left"), np.searchsorted(ordered, greatest, "right")
         count = last - first
         offsets = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-        start = order[np.repeat(first, count) + offsets]
         length = np.repeat([len(self._pieces[i]) for i in self._plain], count)
-        by_end = np.lexsort((start, start + length))
-        return start[by_end], (start + length)[by_end], np.repeat(self._plain, count)[by_end]
+        return order[np.repeat(first, count) + offsets], length, np.repeat(self._plain, count)
 
     @cached_property
     def _merges(self) -> list[list[tuple[float, str, str]] | None]:
@@ -136,67 +132,71 @@ class PieceCodec:
             else:
                 begin, j = of_right[j][1], j + 1
 
-    def _fits(self, left: int, right: int) -> bool:
-        """Whether a piece may follow another; anything that merging can build may follow ``_OTHER``."""
-        if left == _OTHER:
-            return self._merges[right] is not None
-        pair = left << 20 | right
-        known = self._compatible.get(pair)
-        if known is None:
-            if len(self._compatible) >= _REMEMBERED:
-                self._compatible.clear()
-            known = self._compatible[pair] = self._stay_apart(left, right)
-        return known
-
-    def _encode_stretches(self, stretches: list[str]) -> Iterator[list[int]]:
-        """Ids of each stretch. A line break, which no piece holds, keeps them apart in the index."""
-        text = "\n".join(stretches).replace(" ", SPACE)
-        start, end, piece = (x.tolist() for x in self._edges(text))
-        last, back = [_OTHER] * (len(text) + 1), list(range(-1, len(text)))
-        at, n_edges, begin = 0, len(end), 0
-        for stretch in stretches:
-            stop = begin + len(stretch)
-            while at < n_edges and end[at] <= stop:
-                position = end[at]
-                while at < n_edges and end[at] == position:
-                    before = last[start[at]] if start[at] > begin else _OTHER
-                    if self._fits(before, piece[at]):
-                        last[position], back[position] = piece[at], start[at]
-                        while at < n_edges and end[at] == position:
-                            at += 1
-                        break
-                    at += 1
-            ids: list[int] = []
-            position = stop
-            while position > begin:
-                if last[position] == _OTHER:
-                    ids.extend(self._byte_id[b] for b in reversed(text[position - 1].encode("utf-8", "replace")))
-                else:
-                    ids.append(last[position])
-                position = back[position]
-            ids.reverse()
-            yield ids
-            begin = stop + 1
+    def _fits(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether pieces may follow others; anything that merging can build may follow ``_OTHER``."""
+        if len(self._compatible) > _REMEMBERED:
+            self._compatible.clear()
+        pairs, at = np.unique(left << 20 | right, return_inverse=True)
+        known = list(map(self._compatible.get, pairs.tolist()))
+        for i, fits in enumerate(known):
+            if fits is None:
+                pair = int(pairs[i])
+                a, b = pair >> 20, pair & 0xFFFFF
+                known[i] = self._compatible[pair] = self._merges[b] is not None if a == _OTHER else self._stay_apart(a, b)
+        return np.array(known, bool)[at]
+
+    def _encode_stretches(self, stretches: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all stretches in a row, and how many each has. All are relaxed side by side, one character further at a time."""
+        text = "\n".join(stretches).replace(" ", SPACE)  # no piece holds a line break
+        size = np.fromiter(map(len, stretches), np.int64, len(stretches))
+        begin = np.cumsum(size + 1) - size - 1
+        start, length, piece = self._edges(text)
+        depth = start + length - np.repeat(begin, size + 1)[start]
+        order = np.argsort(depth << 40 | start, kind="stable")
+        start, end, piece = start[order], (start + length)[order], piece[order]
+        steps = np.flatnonzero(np.diff(depth[order], prepend=-1, append=-1))
+
+        last, back = np.full(len(text) + 1, _OTHER), np.arange(-1, len(text))
+        for i, j in zip(steps[:-1], steps[1:]):
+            fits = i + np.flatnonzero(self._fits(last[start[i:j]], piece[i:j]))[::-1]
+            last[end[fits]], back[end[fits]] = piece[fits], start[fits]  # the longest is written last
+
+        is_begin, is_end = np.zeros((2, len(text) + 1), bool)
+        is_begin[begin] = True
+        position = begin + size
+        while len(position):
+            is_end[position] = True
+            position = back[position]
+            position = position[~is_begin[position]]
+        position = np.flatnonzero(is_end)
+        ids, count = last[position], np.ones(len(position), np.int64)
+        others = np.flatnonzero(ids == _OTHER)
+        written = [text[p - 1].encode("utf-8", "replace") for p in position[others].tolist()]
+        count[others] = [len(w) for w in written]
+        ids = np.repeat(ids, count)
+        ids[ids == _OTHER] = [self._byte_id[b] for b in b"".join(written)]
+        return ids.astype(np.int32), np.add.reduceat(count, np.searchsorted(position, begin, "right"))
 
     def _forget(self) -> None:
         """Starts without encoded stretches: their numbers, the ids of all in a row, and how many each has."""
         self._number: defaultdict[str, int] = defaultdict()
         self._number.default_factory = self._number.__len__
-        self._ids, self._lengths, self._size = array("i"), array("q"), 0
+        self._ids, self._lengths, self._size = np.zeros(0, np.int32), np.zeros(0, np.int64), 0
 
     def _encode_new(self) -> None:
         """Encodes the stretches that have a number but no ids yet, some under each suffix array."""
-        block, size = [], 0
-        new = list(islice(self._number, len(self._lengths), None))
-        for i, stretch in enumerate(new, 1):
+        found, block, size = [(self._ids, self._lengths)], [], 0
+        for stretch in islice(self._number, len(self._lengths), None):
             block.append(stretch)
             size += len(stretch) + 1
-            if size >= _INDEXED or i == len(new):
-                for found in self._encode_stretches(block):
-                    self._ids.extend(found)
-                    self._lengths.append(len(found))
+            if size >= _INDEXED:
+                found.append(self._encode_stretches(block))
                 self._size += size
                 block, size = [], 0
+        if block:
+            found.append(self._encode_stretches(block))
+            self._size += size
+        self._ids, self._lengths = map(np.concatenate, zip(*found))
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray | None]:
         """Ids of each text, equal to those of the model's own encoder. Null stays null, an empty text has none."""
@@ -205,7 +205,7 @@ class PieceCodec:
         number = self._number.__getitem__
         cut = [None if t is None else np.fromiter(map(number, _stretches(t)), np.int64) for t in texts]
         self._encode_new()
-        flat, length = np.array(self._ids, np.int32), np.array(self._lengths, np.int64)
+        flat, length = self._ids, self._lengths
         first = np.cumsum(length) - length
 
         def joined(at: np.ndarray) -> np.ndarray:
