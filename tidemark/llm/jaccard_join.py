@@ -15,12 +15,10 @@ are still in different groups are compared with each other.
 
 from __future__ import annotations
 
-from functools import lru_cache, partial
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType
@@ -34,43 +32,79 @@ SHINGLE = 5
 _COUNTERS = 1 << 20  # shingle frequencies are counted by hash in so many counters
 _FREQUENT = 3  # a shingle is frequent if its counter holds more than so many times the mean
 _CENTRES = 3
-_STEP = np.uint64(0x9E3779B97F4A7C15)  # an odd factor that tells the places of words in a run apart
+_BLOCK = 1 << 20  # bytes of text that are hashed together
+_STEP = np.uint64(0x9E3779B97F4A7C15)  # an odd factor that tells places apart, of letters in a word and of words in a run
 
+_WHITE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+_LETTER = np.random.default_rng(5).integers(0, 1 << 64, 256, np.uint64)  # a random number for each byte
+_LETTER[ord("A") : ord("Z") + 1] = _LETTER[ord("a") : ord("z") + 1]
+_LETTER[_WHITE] = 0
 
-class _WordHashes(dict):
-    """Hashes of words as bytes, each computed once."""
 
-    def __missing__(self, word: bytes) -> int:
-        self[word] = found = xxhash.xxh64_intdigest(word)
-        return found
-
-
-def _members(text: str | None, hashes: _WordHashes, n: int = SHINGLE) -> np.ndarray:
-    """Sorted distinct hashes of all runs of ``n`` words; ``bytes`` lower-cases A-Z only and splits at ASCII white space."""
-    words = (text or "").encode("utf-8", "replace").lower().split()
-    if not words:
-        return np.zeros(0, np.int64)
-    found = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-    size = min(n, len(words))
-    runs = np.zeros(len(words) - size + 1, np.uint64)
+def _fold(words: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of all runs of ``size`` words."""
+    runs = np.zeros(max(len(words) - size + 1, 0), np.uint64)
     for i in range(size):
-        runs = runs * _STEP + found[i : i + len(runs)]
-    runs = np.sort(runs.view(np.int64))
-    return runs[np.append(True, runs[1:] != runs[:-1])]
+        runs = runs * _STEP + words[i : i + len(runs)]
+    return runs.view(np.int64)
+
+
+def _word_hashes(letters: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of texts that begin at the given bytes, and the first word of each text."""
+    white = _WHITE[letters]
+    after_white = np.append(True, white[:-1])
+    after_white[begins[begins < len(letters)]] = True
+    first = np.flatnonzero(after_white & ~white) if len(letters) else begins[:0]
+    if len(first):
+        length = np.diff(first, append=len(letters))
+        power = np.full(length.max(), _STEP)
+        power[0] = 1
+        place = np.arange(first[0], len(letters)) - np.repeat(first, length)
+        sums = np.add.reduceat(_LETTER[letters[first[0] :]] * np.cumprod(power)[place], first - first[0])
+        sums = (sums ^ (sums >> np.uint64(32))) * _STEP
+        return sums ^ (sums >> np.uint64(29)), np.searchsorted(first, begins)
+    return np.zeros(0, np.uint64), np.zeros(len(begins), np.int64)
+
+
+def _sets(texts: pa.Array) -> Iterator[np.ndarray]:
+    """Sorted distinct hashes of the runs of five words of each text. Only A-Z is lower-cased, and ASCII white space parts words."""
+    texts = texts.cast(pa.large_string()).fill_null("")
+    _, ends, data = texts.buffers()
+    ends = np.frombuffer(ends, np.int64)[texts.offset : texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
+    letters = np.frombuffer(data or b"", np.uint8)
+    i = 0
+    while i < len(texts):
+        j = max(i + 1, int(np.searchsorted(ends, ends[i] + _BLOCK, "right")) - 1)
+        words, bounds = _word_hashes(letters[ends[i] : ends[j]], ends[i : j + 1] - ends[i])
+        runs = _fold(words, SHINGLE)
+        for begin, end in zip(bounds[:-1].tolist(), [*bounds[1:-1].tolist(), len(words)]):
+            short = end - begin < SHINGLE
+            found = np.sort(_fold(words[begin:end], end - begin)[: end - begin] if short else runs[begin : end - SHINGLE + 1])
+            yield found[np.append(True, found[1:] != found[:-1])] if len(found) else found
+        i = j
 
 
 @F.arrow_udf(ArrayType(LongType()))
 def shingles(texts: pa.Array) -> pa.Array:
     """The set of five-word shingles of each text. A shorter text is one shingle; one without words, or null, has none."""
-    hashes = _WordHashes()
-    return pa.array([_members(t, hashes) for t in texts.to_pylist()], pa.list_(pa.int64()))
+    return pa.array(_sets(texts), pa.list_(pa.int64()))
+
 
+def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds up the counters of one partition's texts."""
+    counts = np.zeros(_COUNTERS, np.int64)
+    for batch in batches:
+        for members in _sets(batch.column(0)):
+            np.add.at(counts, members % _COUNTERS, 1)
+    used = np.flatnonzero(counts)
+    yield pa.record_batch({"counter": used, "n": counts[used]})
 
-def _frequent_counters(sets: DataFrame, total: int) -> np.ndarray:
+
+def _frequent_counters(documents: DataFrame, total: int) -> np.ndarray:
     """Which counters hold frequent shingles; at most a third of them can."""
-    counts = sets.select(F.explode("set").alias("x")).groupBy(F.pmod("x", F.lit(_COUNTERS)).cast("int").alias("counter")).count()
+    counts = documents.select("text").mapInArrow(_count_shingles, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n"))
     most = max(_FREQUENT * total / _COUNTERS, 30)
-    found = counts.where(F.col("count") > most).select("counter").toPandas()
+    found = counts.where(F.col("n") > most).select("counter").toPandas()
     frequent = np.zeros(_COUNTERS, bool)
     frequent[found.counter.to_numpy(int)] = True
     return np.packbits(frequent)
@@ -96,16 +130,14 @@ def _short_lists(frequent: np.ndarray, percent: int):
 def _similar(percent: int):
     """Whether two texts share enough shingles: those of the smaller set are searched in the larger."""
 
-    @F.pandas_udf(BooleanType())
-    def probe(left: pd.Series, right: pd.Series) -> pd.Series:
-        members = lru_cache(64)(partial(_members, hashes=_WordHashes()))
-
-        def enough(a: np.ndarray, b: np.ndarray) -> bool:
-            a, b = (a, b) if len(a) <= len(b) else (b, a)
-            common = int((b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a).sum())
-            return 100 * common >= percent * (len(a) + len(b) - common)
+    def enough(a: np.ndarray, b: np.ndarray) -> bool:
+        a, b = (a, b) if len(a) <= len(b) else (b, a)
+        common = int((b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a).sum())
+        return 100 * common >= percent * (len(a) + len(b) - common)
 
-        return pd.Series([enough(members(a), members(b)) for a, b in zip(left, right)], dtype=bool)
+    @F.arrow_udf(BooleanType())
+    def probe(left: pa.Array, right: pa.Array) -> pa.Array:
+        return pa.array(map(enough, _sets(left), _sets(right)), pa.bool_())
 
     return probe
 
@@ -137,7 +169,7 @@ def similar_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
     firsts = documents.select("doc_id", "text").join(ids, "doc_id", "left_semi")
     one_each = firsts.select(F.col("doc_id").alias("id"), shingles(F.col("text")).alias("set"))
 
-    rarest = _short_lists(_frequent_counters(one_each, total), percent)
+    rarest = _short_lists(_frequent_counters(firsts, total), percent)
     lists = one_each.select("id", F.size("set").alias("n"), F.posexplode(rarest("set")).alias("at", "x"))
     met = F.count("*").over(Window.partitionBy("x"))
     lists = lists.withColumn("met", met).where("met > 1").drop("met").checkpoint()
