@@ -26,20 +26,6 @@ DECODED_COLUMNS = [
 REASONS = ("malformed", "unknown_operation", "missing_after", "unregistered_table", "null_key")
 
 
-def spread(messages: DataFrame) -> DataFrame:
-    """Messages spread over at least the cluster's default parallelism.
-
-    JSON parsing is the costly part of decoding. A large topic already scans
-    as many splits; a small file with few row groups would otherwise be parsed
-    by a handful of tasks, so it is hashed out by message position first.
-    """
-    spark = messages.sparkSession
-    want = spark.sparkContext.defaultParallelism
-    if messages.rdd.getNumPartitions() >= want:
-        return messages
-    return messages.repartition(want, "topic", "partition", "offset")
-
-
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Every message with its decoded event fields and a ``decoded`` flag.
 
@@ -51,7 +37,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     # decoded fields from being pushed below this projection, where each of
     # them would parse the JSON text again.
     event = F.when(F.spark_partition_id() >= 0, ev.parse("value"))
-    m = spread(messages).withColumn("event", event)
+    m = messages.withColumn("event", event)
     after = ev.member(F.col("event"), "after")
     before = ev.member(F.col("event"), "before")
     table = ev.get(F.col("event"), "table", "string")
@@ -149,7 +135,7 @@ def table_changes(accepted: DataFrame, spec: TableSpec) -> DataFrame:
     """The change frame of one table from accepted, deduplicated events.
 
     Columns: the key, ``seq`` (offset), ``tie`` (topic, partition), event id,
-    site, operation, incoming version ``v``, and per non-key column the image
+    site, event time ``ts``, operation, incoming version ``v``, and per non-key column the image
     value ``a_<col>`` with its carried flag ``p_<col>``.
     """
     event = F.col("event") if "event" in accepted.columns else ev.parse("value")
@@ -164,6 +150,7 @@ def table_changes(accepted: DataFrame, spec: TableSpec) -> DataFrame:
         F.struct("topic", "partition").alias("tie"),
         "event_id",
         "site",
+        "ts",
         "operation",
         F.col("version").alias("v"),
         *ev.image_columns(after, spec),

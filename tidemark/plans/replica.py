@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.model import ORDER_ITEMS, ORDERS, PRODUCTS, REGISTRY, USERS, TableSpec
 from tidemark.operators import consume
 from tidemark.operators.apply import DEFAULT_CHUNK_ROWS, apply_changes, check_policy
+from tidemark.operators.scan import Running, chunked_scan
 from tidemark.sources.tables import read_table, use_utc
 
 USERS_COLUMNS = USERS.column_names
@@ -188,6 +189,31 @@ def replay_log(spark: SparkSession, folder: str, upto: int | None = None) -> Dat
     return apply_changes(empty_table(spark, USERS), changes, USERS).table
 
 
+def row_history(spark: SparkSession, folder: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Every state of each users row, from the offset that wrote it to the one that replaced or deleted it.
+
+    The log is replayed from an empty table. Rows with ``from_offset <= o`` and a ``to_offset``
+    that is null or above ``o`` are the table as it stood after offset ``o``.
+    """
+    use_utc(spark)
+    applied = apply_changes(empty_table(spark, USERS), users_changes(spark, folder), USERS, chunk_rows=chunk_rows).frame
+    carried = {f"_{c}": F.when(F.col("applied") & F.col(f"p_{c}"), F.struct(F.col(f"a_{c}").alias("v"))) for c in USERS.value_columns}
+    carried["_version"] = F.when(F.col("applied"), F.struct(F.col("written_version").alias("v")))
+    states = applied.where("outcome in ('inserted', 'updated', 'deleted')").select(
+        "id", "seg", "seq", (-F.col("seq")).alias("back"), "applied", "ts", *[v.alias(c) for c, v in carried.items()]
+    )
+    states = chunked_scan(states, ["id"], "back", [Running("to_offset", "last", "seq")], chunk_rows)
+    kept = [Running(f"now{c}", "last", c, inclusive=True) for c in carried]
+    states = chunked_scan(states, ["id", "seg"], "seq", kept, chunk_rows).where("applied")
+    return states.select(
+        "id",
+        *[F.col(f"now_{c}.v").cast(USERS.type_of(c)).alias(c) for c in USERS.value_columns],
+        F.col("ts").alias("changed_at"),
+        F.col("seq").alias("from_offset"),
+        "to_offset",
+    )
+
+
 def two_way_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Both sites' users tables after each applies the events not made by itself."""
     use_utc(spark)
