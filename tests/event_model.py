@@ -139,7 +139,7 @@ def key_of(d, key):
 
 
 def apply_log(stored, events, key, columns, policy="last_write_wins", order="version",
-              version_written=True, decisions=None):
+              decisions=None):
     """Apply events one at a time. ``stored`` maps key tuples to row dicts."""
     table = {k: dict(v) for k, v in stored.items()}
     types = dict(columns)
@@ -175,10 +175,12 @@ def apply_log(stored, events, key, columns, policy="last_write_wins", order="ver
                 for c, t in columns:
                     if c in key:
                         continue
-                    if c == "version" and version_written:
+                    if c == "version" and order == "timestamp" and outcome == "updated" and v == 0:
+                        continue
+                    if c == "version":
                         base[c] = 1 if (outcome == "inserted" and v == 0) else v
                     elif c in d["after"]:
-                        base[c] = (1 if (outcome == "inserted" and v == 0) else v) if c == "version" else convert(d["after"][c], t)
+                        base[c] = convert(d["after"][c], t)
                 table[k] = base
         if decisions is not None:
             decisions.append({"event_id": d["event_id"], "offset": d["offset"], "key": k, "operation": op,

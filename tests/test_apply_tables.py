@@ -43,11 +43,11 @@ def folder(request):
     return request.getfixturevalue(request.param)
 
 
-def users_model(folder, policy="last_write_wins", ops=M.OPS, decisions=None, version_written=True):
+def users_model(folder, policy="last_write_wins", ops=M.OPS, decisions=None):
     events = [d for d in M.accepted(rows(folder, "change_messages"))
               if d["table_name"] == "users" and d["operation"] in ops]
     return M.apply_log(stored(folder, "rep_users", ("id",)), events, ("id",), USERS.columns, policy,
-                       decisions=decisions, version_written=version_written), events
+                       decisions=decisions), events
 
 
 @pytest.mark.parametrize("chunk_rows", [1 << 20, 3])
@@ -93,7 +93,7 @@ def test_single_operation_jobs(spark, folder, job, ops):
 
 
 def test_partial_images(spark, folder):
-    expected, events = users_model(folder, ops=("UPDATE",), version_written=False)
+    expected, events = users_model(folder, ops=("UPDATE",))
     touched = {(d["key_id"],) for d in events}
     expected = {k: v for k, v in expected.items() if k in touched}
     got = as_dicts(R.apply_partial_images(spark, folder), ("id",))

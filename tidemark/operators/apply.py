@@ -85,7 +85,6 @@ def apply_changes(
     spec: TableSpec,
     policy: str = "last_write_wins",
     ordering: Ordering = "version",
-    version_always_written: bool = True,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
 ) -> Applied:
     """Apply ``changes`` (see ``consume.table_changes``) to ``target`` under ``policy``.
@@ -93,8 +92,7 @@ def apply_changes(
     ``ordering`` is ``"version"``, ``"timestamp"`` (the image's ``updated_at``)
     or a function that builds an orderable column from a column getter; the
     getter reads image values for events and stored values for the table.
-    With ``version_always_written`` an applied event writes its version even
-    when the image lacks the member; otherwise ``version`` is an ordinary member.
+    An applied event writes its version even when the image lacks the member.
     """
     check_policy(policy)
     key = list(spec.key)
@@ -229,14 +227,13 @@ def apply_changes(
     pos = F.struct(*order_cols)
     aggs = [F.max("total_del").alias("_total_del"), F.count_if(last).alias("_live")]
     for c in vals:
-        if c == "version" and version_always_written:
-            carried = last
+        if c == "version":
+            # Without a version of its own, a row that replaces another by time keeps the stored one.
+            carried = last & (F.col("first") | (F.col("v") != 0)) if ordering == "timestamp" else last
             value = F.col("written_version")
         else:
             carried = last & F.col(f"p_{c}")
             value = F.col(f"a_{c}")
-            if c == "version":
-                value = F.when(F.col("first") & (F.col("v") == 0), F.lit(1).cast("long")).otherwise(F.col("v"))
         aggs.append(F.max_by(F.struct(value.alias("v")), F.when(carried, pos)).alias(f"_n_{c}"))
     patch = ev.groupBy(*key).agg(*aggs)
 

@@ -79,12 +79,12 @@ def apply_partial_images(spark: SparkSession, folder: str) -> DataFrame:
     """UPDATE images merged member by member, for the keys that had updates and still exist.
 
     A member the image carries overwrites the stored value, an explicit null
-    included; a member it lacks keeps the stored value. ``version`` is treated
-    like any other member here.
+    included; a member it lacks keeps the stored value. The version
+    is that of the last applied event, whether or not its image carries one.
     """
     use_utc(spark)
     changes = users_changes(spark, folder).filter(F.col("operation") == "UPDATE")
-    out = apply_changes(stored_table(spark, folder, USERS), changes, USERS, version_always_written=False)
+    out = apply_changes(stored_table(spark, folder, USERS), changes, USERS)
     touched = changes.select("id").distinct()
     return out.table.join(touched, "id", "left_semi")
 
