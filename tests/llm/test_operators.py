@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontaminate, jaccard_join, kd_sharding, line_dedup, pii
+from tidemark.llm import decontaminate, jaccard_join, kd_sharding, line_dedup, order_minhash, pii
 from tidemark.llm.piece_codec import PieceCodec
 
 WORDS = [f"w{i}" for i in range(40)]
@@ -43,6 +43,13 @@ def test_repeated_lines(spark):
     assert found == ["one two three four five\nunique to the first of them", "hi\nhi", None]
 
 
+def test_every_kmer_reaches_the_fingerprint(spark):
+    docs = documents(spark, [f"word{i}" for i in range(100)] + ["", None, " "])
+    signed = docs.select("text", order_minhash.fingerprint(F.col("text")).alias("slots")).collect()
+    filled = [sum(s is not None for s in r.slots) for r in signed]
+    assert filled == [1] * 100 + [0] * 3 and {len(r.slots) for r in signed} == {32}
+
+
 def test_shards_are_even_and_gapless(spark):
     docs = documents(spark, [f"text {i}" for i in range(160)] + [None])
     found = kd_sharding.shard(docs, shards=4).toPandas()

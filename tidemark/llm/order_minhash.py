@@ -70,7 +70,7 @@ def fingerprint(text: Column, slots: int = 32, k: int = 2) -> Column:
     ``slots`` is a power of two. Null, empty and blank texts have only null slots.
     Equal texts have equal fingerprints.
     """
-    width = (1 << (63 - _POSITION_BITS)) // 2 // slots  # hash values of one slot
+    width = (1 << (63 - _POSITION_BITS)) // slots  # hash values of one slot
 
     def sign(ordered: Column) -> Column:
         slot = lambda i: F.floor(_hash_part(F.get(ordered, i)) / width)
