@@ -38,9 +38,15 @@ def test_groups_of_near_copies(spark):
 
 
 def test_repeated_lines(spark):
-    docs = documents(spark, ["one two three four five\nunique to the first of them", "One, two three four five!\nhi\nhi", None])
+    docs = documents(spark, ["one two three four five\nunique to the first of them", "One, two three four five!\nhi\n\n\nHi!", None])
     found = [r.text for r in line_dedup.drop_repeated_lines(docs).orderBy("doc_id").collect()]
-    assert found == ["one two three four five\nunique to the first of them", "hi\nhi", None]
+    assert found == ["one two three four five\nunique to the first of them", "hi\n\n", None]
+
+
+def test_short_and_unspaced_repeated_lines(spark):
+    docs = documents(spark, ["All rights reserved.\n---\n* * *\n全著作権所有", "all rights reserved\n- - -\n***\n全著作権所有\n \u00a0\n \u00a0\nend"])
+    found = [r.text for r in line_dedup.drop_repeated_lines(docs).orderBy("doc_id").collect()]
+    assert found == ["All rights reserved.\n---\n* * *\n全著作権所有", " \u00a0\n \u00a0\nend"]
 
 
 def test_every_kmer_reaches_the_fingerprint(spark):

@@ -1,7 +1,7 @@
 """Removes repeated and nearly repeated lines from a corpus.
 
 Lines are compared in a normal form: lower-case letters and digits, with every
-number written as 0. Equal forms are one line. Different forms get a 64-bit
+number written as 0; lines without either are compared by their symbols. Equal forms are one line. Different forms get a 64-bit
 SimHash over their words. Hashes that differ in at most three bits agree in two
 of five blocks, so joining on each pair of blocks finds them all; candidates
 are confirmed by the edit distance of their words. Of each connected group of lines the corpus
@@ -26,9 +26,13 @@ _MOST = 16_000  # words that such counters take with room for the comparison
 
 
 def normal_form(line: Column) -> Column:
-    """Lower-case words and zeros for numbers, separated by single spaces."""
+    """Lower-case words and zeros for numbers, separated by single spaces.
+
+    A line of symbols only, such as a rule of dashes, is its own form without white space.
+    """
     words = F.regexp_replace(F.lower(line), r"[^\p{L}\p{M}\p{N}]+", " ")
-    return F.trim(F.regexp_replace(words, r"\p{N}+", "0"))
+    form = F.trim(F.regexp_replace(words, r"\p{N}+", "0"))
+    return let(form, lambda f: F.when(f != "", f).otherwise(F.regexp_replace(line, r"[\p{Z}\p{C}]+", "")))
 
 
 def _majority(hashes: Column) -> Column:
@@ -58,13 +62,13 @@ def simhash(words: Column) -> Column:
     return let(F.transform(words, lambda w: F.xxhash64(w)), build)
 
 
-def _lines(documents: DataFrame, least_words: int) -> DataFrame:
-    """Lines of at least ``least_words`` words with their place, normal form and its hash."""
+def _lines(documents: DataFrame) -> DataFrame:
+    """Lines that are not blank with their place, normal form and its hash."""
     rows = documents.where("text is not null").select(
         F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc"), F.posexplode(F.split("text", "\n")).alias("line", "raw")
     )
     rows = rows.select("doc", "line", normal_form(F.col("raw")).alias("form")).withColumn("words", F.split("form", " "))
-    return rows.where(F.size("words") >= least_words).withColumn("form_hash", F.xxhash64("form"))
+    return rows.where("form <> ''").withColumn("form_hash", F.xxhash64("form"))
 
 
 def _near_pairs(forms: DataFrame) -> DataFrame:
@@ -95,9 +99,9 @@ def sent_to_all(rows: DataFrame, most: int = 1_000_000) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= most else rows
 
 
-def repeated_lines(documents: DataFrame, least_words: int = 5, similarity: float = 0.8) -> DataFrame:
+def repeated_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     """The lines to remove: ``doc`` (a struct of id and text hash) and their numbers ``lines`` from 0."""
-    lines = _lines(documents, least_words)
+    lines = _lines(documents)
     place = F.struct("doc", "line")
     forms = (
         lines.select("form_hash", "doc", "line", simhash(F.col("words")).alias("simhash"), F.length("form").alias("n_chars"))
@@ -126,15 +130,15 @@ def repeated_lines(documents: DataFrame, least_words: int = 5, similarity: float
     )
 
 
-def drop_repeated_lines(documents: DataFrame, least_words: int = 5, similarity: float = 0.8) -> DataFrame:
+def drop_repeated_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     """The documents without repeated lines, with all their columns and ``n_lines_removed``.
 
-    Lines of fewer than ``least_words`` words stay, as do null and empty texts.
+    Blank lines stay, as do null and empty texts.
     A document whose every line was removed has an empty text. Documents that
     share an id and text are copies of each other in the same place: they keep
     or lose the same lines. ``n_chars``, where present, follows the new text.
     """
-    removed = repeated_lines(documents, least_words, similarity).select(
+    removed = repeated_lines(documents, similarity).select(
         F.col("doc.doc_id").alias("_doc_id"), F.col("doc.text_hash").alias("_text_hash"), F.col("lines").alias("_lines")
     )
     same = documents.doc_id.eqNullSafe(removed._doc_id) & (F.xxhash64(documents.text) == removed._text_hash)
