@@ -43,6 +43,11 @@ def test_repeated_lines(spark):
     assert found == ["one two three four five\nunique to the first of them", "hi\n\n", None]
 
 
+def test_one_changed_word_of_five_is_similar(spark):
+    docs = documents(spark, [f"one two three four x{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(300)])
+    assert line_dedup.drop_repeated_lines(docs).where("n_lines_removed = 1").count() > 0
+
+
 def test_short_and_unspaced_repeated_lines(spark):
     docs = documents(spark, ["All rights reserved.\n---\n* * *\n全著作権所有", "all rights reserved\n- - -\n***\n全著作権所有\n \u00a0\n \u00a0\nend"])
     found = [r.text for r in line_dedup.drop_repeated_lines(docs).orderBy("doc_id").collect()]

@@ -114,7 +114,7 @@ def repeated_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     texts = lines.select("form_hash", "form").join(ends, "form_hash", "left_semi").dropDuplicates(["form_hash"])
     texts = texts.select("form_hash", _as_letters(F.split("form", " ")).alias("letters")).checkpoint()
     both = pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
-    most = f"cast({1 - similarity} * greatest(length(left), length(right)) as int)"
+    most = f"cast({100 - round(100 * similarity)} * greatest(length(left), length(right)) div 100 as int)"
     alike = both.where(F.expr(f"levenshtein(left, right, {most}) >= 0")).select("a", "b")
     groups = connected(alike)
 
