@@ -1,6 +1,7 @@
 """Operators on small rows that the tests build, compared with plain Python. All texts are made up."""
 
 import os
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -45,7 +46,35 @@ def test_repeated_lines(spark):
 
 def test_one_changed_word_of_five_is_similar(spark):
     docs = documents(spark, [f"one two three four x{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(300)])
-    assert line_dedup.drop_repeated_lines(docs).where("n_lines_removed = 1").count() > 0
+    assert line_dedup.drop_repeated_lines(docs).where("n_lines_removed = 1").count() == 299
+
+
+def word_edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_similar_lines_equal_brute_force(spark):
+    random = Random(1)
+    lines = []
+    for n in range(5, 51):
+        line = random.choices(WORDS, k=n)
+        edited = list(line)
+        for at in random.sample(range(n), n // 5 + n % 2):  # every other length has one edit too many
+            edited[at] = random.choice(["new", "", edited[at] + " more"])
+        lines += [line, " ".join(edited).split()]
+    alike = [(i, j) for j in range(len(lines)) for i in range(j) if 5 * word_edits(lines[i], lines[j]) <= max(len(lines[i]), len(lines[j]))]
+    group = list(range(len(lines)))
+    for i, j in alike:
+        group = [group[i] if g == group[j] else g for g in group]
+    removed = {j for j in range(len(lines)) if group[j] in group[:j]}
+    letters = str.maketrans("0123456789", "abcdefghij")  # numbers would all be one word
+    found = line_dedup.drop_repeated_lines(documents(spark, [" ".join(x).translate(letters) for x in lines]))
+    assert len(removed) > 20 and {r.doc_id for r in found.where("n_lines_removed = 1").collect()} == removed
 
 
 def test_short_and_unspaced_repeated_lines(spark):

@@ -1,17 +1,17 @@
 """Removes repeated and nearly repeated lines from a corpus.
 
 Lines are compared in a normal form: lower-case letters and digits, with every
-number written as 0; lines without either are compared by their symbols. Equal forms are one line. Different forms get a 64-bit
-SimHash over their words. Hashes that differ in at most three bits agree in two
-of five blocks, so joining on each pair of blocks finds them all; candidates
-are confirmed by the edit distance of their words. Of each connected group of lines the corpus
+number written as 0; lines without either are compared by their symbols. Equal forms are one line. Different
+forms are similar if few of their words have to be edited. Every similar pair
+shares one of the rarest pairs of neighbouring words in both lines, so joining on
+those finds them all; candidates are confirmed by the edit distance of their words.
+Of each connected group of lines the corpus
 keeps one occurrence, the first by document and line number.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from itertools import combinations
+from math import log1p
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,10 +19,8 @@ from pyspark.sql import functions as F
 from tidemark.llm.components import connected
 from tidemark.llm.text import let
 
-BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))  # first bit and width
-FLIPS = 3
-_LANES = 0x0001000100010001  # four counters of 16 bits in a long
-_MOST = 16_000  # words that such counters take with room for the comparison
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]\p{M}*"
+_CODES = 0xD000  # words are hashed to as many codes, each of which can be written as one letter
 
 
 def normal_form(line: Column) -> Column:
@@ -35,31 +33,10 @@ def normal_form(line: Column) -> Column:
     return let(form, lambda f: F.when(f != "", f).otherwise(F.regexp_replace(line, r"[\p{Z}\p{C}]+", "")))
 
 
-def _majority(hashes: Column) -> Column:
-    """A long whose bits are set where more than half of the hashes have them set."""
-    names = [f"c{i}" for i in range(16)]
-    zero = F.struct(*[F.lit(0).cast("long").alias(n) for n in names])
-    add = lambda sums, h: F.struct(
-        *[(sums[n] + F.shiftrightunsigned(h, i).bitwiseAND(F.lit(_LANES))).alias(n) for i, n in enumerate(names)]
-    )
-
-    def bits(sums: Column) -> Column:
-        lift = (F.lit(1 << 14) - F.floor(F.size(hashes) / 2) - 1) * F.lit(_LANES)
-        over = lambda n: F.shiftrightunsigned(sums[n] + lift, 14).bitwiseAND(F.lit(_LANES))
-        return reduce(lambda a, b: a.bitwiseOR(b), [F.shiftleft(over(n), i) for i, n in enumerate(names)])
-
-    return F.aggregate(hashes, zero, add, bits)
-
-
-def simhash(words: Column) -> Column:
-    """SimHash of an array of words. Very long lines vote by blocks of 16,000 words."""
-
-    def build(hashes: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(hashes), F.lit(1)), F.lit(_MOST))
-        votes = F.transform(starts, lambda at: let(F.slice(hashes, at, _MOST), _majority))
-        return let(votes, lambda v: F.when(F.size(v) == 1, v[0]).otherwise(_majority(v)))
-
-    return let(F.transform(words, lambda w: F.xxhash64(w)), build)
+def words_of(form: Column) -> Column:
+    """The words of a normal form; in scripts without spaces each letter is one."""
+    apart = F.when(F.length(form) == F.octet_length(form), form).otherwise(F.regexp_replace(form, UNSPACED, " $0 "))
+    return F.array_remove(F.split(apart, " +"), "")
 
 
 def _lines(documents: DataFrame) -> DataFrame:
@@ -67,31 +44,50 @@ def _lines(documents: DataFrame) -> DataFrame:
     rows = documents.where("text is not null").select(
         F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc"), F.posexplode(F.split("text", "\n")).alias("line", "raw")
     )
-    rows = rows.select("doc", "line", normal_form(F.col("raw")).alias("form")).withColumn("words", F.split("form", " "))
+    rows = rows.select("doc", "line", normal_form(F.col("raw")).alias("form"))
     return rows.where("form <> ''").withColumn("form_hash", F.xxhash64("form"))
 
 
-def _near_pairs(forms: DataFrame) -> DataFrame:
-    """Pairs of forms whose SimHashes differ in at most three bits and whose lengths fit."""
-    block = lambda first, width: F.shiftrightunsigned("simhash", first).bitwiseAND(F.lit((1 << width) - 1))
-    keys = [
-        (F.shiftleft(block(*BLOCKS[i]), 13) + block(*BLOCKS[j]) + F.lit(n << 26)).alias("key")
-        for n, (i, j) in enumerate(combinations(range(len(BLOCKS)), 2))
-    ]
-    keyed = forms.select("form_hash", "simhash", "n_chars", F.explode(F.array(*keys)).alias("key"))
-    other = keyed.select("key", *[F.col(c).alias(f"other_{c}") for c in ("form_hash", "simhash", "n_chars")])
+def _rarity(forms: DataFrame) -> Column:
+    """An array with a number for each word code that grows with how often it occurs in a part of the forms."""
+    part = forms.where(F.pmod("form_hash", F.lit(16)) == 0).select(F.explode("codes").alias("code"))
+    counts = dict(part.groupBy("code").count().collect())
+    return F.split(F.lit(",".join(str(round(1000 * log1p(counts.get(c, 0)))) for c in range(_CODES))), ",").cast("array<int>")
+
+
+def _near_pairs(forms: DataFrame, percent: int) -> DataFrame:
+    """All pairs of forms that can be similar: they share a rare pair of neighbouring words, and few words differ.
+
+    An edit changes at most two pairs of neighbours. So two similar lines have so many in
+    common that, in any fixed order of all pairs, one is among the first ``firsts`` of both.
+    """
+    rarity = _rarity(forms)
+    n = F.size("codes")
+    firsts = F.expr(f"cast(2 * {100 - percent} * size(codes) div 100 + 1 as int)")
+
+    def neighbours(i: Column) -> Column:
+        one, two = F.get("codes", i), F.get("codes", i + 1)
+        return F.shiftleft((F.get(rarity, one) + F.get(rarity, two)).cast("long"), 32) + F.shiftleft(one.cast("long"), 16) + two
+
+    rare = F.slice(F.sort_array(F.transform(F.sequence(F.lit(0), n - 2), neighbours)), F.lit(1), firsts)
+    # Each word flips a bit, so an edit flips at most two.
+    sketch = F.aggregate("codes", F.lit(0).cast("long"), lambda bits, c: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), c % 64)))
+    sketched = forms.where(n > 1).select("form_hash", n.alias("n"), sketch.alias("sketch"), F.array_distinct(rare).alias("keys"))
+    keyed = sketched.select("form_hash", "n", "sketch", F.explode("keys").alias("key")).repartition("key")  # both sides read one shuffle
+    other = keyed.select("key", *[F.col(c).alias(f"other_{c}") for c in ("form_hash", "n", "sketch")])
+    most = F.expr(f"{100 - percent} * greatest(n, other_n) div 100")
     near = (
         (F.col("form_hash") < F.col("other_form_hash"))
-        & (F.bit_count(F.col("simhash").bitwiseXOR(F.col("other_simhash"))) <= FLIPS)
-        & (F.least("n_chars", "other_n_chars") >= 0.8 * F.greatest("n_chars", "other_n_chars"))
+        & (F.abs(F.col("n") - F.col("other_n")) <= most)
+        & (F.bit_count(F.col("sketch").bitwiseXOR(F.col("other_sketch"))) <= 2 * most)
     )
     return keyed.join(other, "key").where(near).select(F.col("form_hash").alias("a"), F.col("other_form_hash").alias("b")).distinct()
 
 
-def _as_letters(words: Column) -> Column:
+def _as_letters(codes: Column) -> Column:
     """A text with one letter for each word, so that edit distance counts words."""
-    letter = lambda w: F.lpad(F.hex(F.pmod(F.xxhash64(w), F.lit(0xD000)) + 0x100), 4, "0")
-    return F.decode(F.unhex(F.array_join(F.transform(words, letter), "")), "UTF-16BE")
+    letter = lambda c: F.lpad(F.hex(c + 0x100), 4, "0")
+    return F.decode(F.unhex(F.array_join(F.transform(codes, letter), "")), "UTF-16BE")
 
 
 def sent_to_all(rows: DataFrame, most: int = 1_000_000) -> DataFrame:
@@ -101,20 +97,23 @@ def sent_to_all(rows: DataFrame, most: int = 1_000_000) -> DataFrame:
 
 def repeated_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     """The lines to remove: ``doc`` (a struct of id and text hash) and their numbers ``lines`` from 0."""
+    percent = round(100 * similarity)
+    if percent < 70:
+        raise ValueError("lines can be compared at a similarity of 0.7 or more")
     lines = _lines(documents)
     place = F.struct("doc", "line")
+    codes = F.transform(words_of(F.col("form")), lambda w: F.pmod(F.xxhash64(w), F.lit(_CODES)).cast("int"))
     forms = (
-        lines.select("form_hash", "doc", "line", simhash(F.col("words")).alias("simhash"), F.length("form").alias("n_chars"))
+        lines.select("form_hash", "doc", "line", codes.alias("codes"))
         .groupBy("form_hash")
-        .agg(F.min(place).alias("first"), F.min("simhash").alias("simhash"), F.min("n_chars").alias("n_chars"), F.count("*").alias("n"))
+        .agg(F.min(place).alias("first"), F.first("codes").alias("codes"), F.count("*").alias("n"))
         .checkpoint()
     )
-    pairs = _near_pairs(forms).checkpoint()
+    pairs = _near_pairs(forms.select("form_hash", "codes"), percent).checkpoint()
     ends = sent_to_all(pairs.select(F.explode(F.array("a", "b")).alias("form_hash")).distinct())
-    texts = lines.select("form_hash", "form").join(ends, "form_hash", "left_semi").dropDuplicates(["form_hash"])
-    texts = texts.select("form_hash", _as_letters(F.split("form", " ")).alias("letters")).checkpoint()
+    texts = forms.join(ends, "form_hash", "left_semi").select("form_hash", _as_letters(F.col("codes")).alias("letters")).checkpoint()
     both = pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
-    most = f"cast({100 - round(100 * similarity)} * greatest(length(left), length(right)) div 100 as int)"
+    most = f"cast({100 - percent} * greatest(length(left), length(right)) div 100 as int)"
     alike = both.where(F.expr(f"levenshtein(left, right, {most}) >= 0")).select("a", "b")
     groups = connected(alike)
 
