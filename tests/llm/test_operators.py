@@ -6,6 +6,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tidemark.llm import decontaminate, jaccard_join, kd_sharding, line_dedup, order_minhash, pii
 from tidemark.llm.piece_codec import PieceCodec
 
@@ -107,3 +108,14 @@ def test_pieces_equal_the_model_encoder():
     expected = sentencepiece.SentencePieceProcessor(model_proto=model).encode(texts)
     assert [list(ids) for ids in encoded[:-1]] == expected and encoded[-1] is None
     assert [PieceCodec(model).decode(ids) for ids in encoded[:-1]] == texts
+
+
+def test_language_stage_drops_noise_and_keeps_unlabelled_texts(spark):
+    random = Random(2)
+    words = "the river runs past an old mill where children play and farmers bring their grain every autumn morning".split()
+    texts = [" ".join(random.choices(words, k=30)) for _ in range(60)]
+    noise = "".join(random.choices("bcdfghjklmnpqrstvwxz", k=300))  # made up for the test
+    docs = documents(spark, [*texts, noise, "123 456", None]).withColumn("lang", F.when(F.col("doc_id") < 60, F.col("lang")))
+    kept = lambda rows: {r.doc_id for r in corpus_pipeline.keep_languages(spark, rows, "").collect()}
+    assert kept(docs) == set(range(60))
+    assert kept(docs.withColumn("lang", F.lit(None).cast("string"))) == set(range(61))

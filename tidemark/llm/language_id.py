@@ -88,7 +88,7 @@ def train(labelled: DataFrame, per_language: int = 500) -> LanguageModel:
     picked = usable.select("doc_id", "lang").withColumn("nth", F.row_number().over(by_hash)).where(F.col("nth") <= per_language)
     sample = usable.join(F.broadcast(picked.select("doc_id", "lang").distinct()), ["doc_id", "lang"], "left_semi")
     rows = sample.select("doc_id", "lang", _packed_presences("text").alias("bits")).toPandas().sort_values(["lang", "doc_id"])
-    bits = np.frombuffer(b"".join(rows.bits), np.uint8).reshape(len(rows), -1)
+    bits = np.frombuffer(b"".join(rows.bits), np.uint8).reshape(len(rows), (1 << BITS) // 8)
     order = np.random.default_rng(0).permutation(len(rows))
     return fit(np.unpackbits(bits, axis=1)[order].astype(np.float32), [rows.lang.iloc[i] for i in order])
 
