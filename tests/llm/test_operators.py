@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tidemark.llm import decontaminate, jaccard_join, kd_sharding, line_dedup, order_minhash, pii
+from tidemark.llm import decontaminate, jaccard_join, kd_sharding, line_dedup, order_minhash, pii, suffix_tree_lm
 from tidemark.llm.piece_codec import PieceCodec
 
 WORDS = [f"w{i}" for i in range(40)]
@@ -119,3 +119,13 @@ def test_language_stage_drops_noise_and_keeps_unlabelled_texts(spark):
     kept = lambda rows: {r.doc_id for r in corpus_pipeline.keep_languages(spark, rows, "").collect()}
     assert kept(docs) == set(range(60))
     assert kept(docs.withColumn("lang", F.lit(None).cast("string"))) == set(range(61))
+
+
+def test_contexts_grow_with_the_corpus(spark):
+    texts = [f"a{i} b{i} c{i}" for i in range(1500)]
+    docs = documents(spark, [*texts * 3, "a5 b5 c5", "c5 b5 a5", "new", "", None])
+    found = {r.doc_id: r for r in suffix_tree_lm.score(docs, F.col("doc_id") < 4500).collect()}
+    assert len(found) == 4505 and found[0].train_tokens == 18000
+    assert all(found[i].score > found[i].base_score + 1 for i in range(4501))
+    assert found[4501].score < found[4501].base_score
+    assert [(found[i].n_tokens, found[i].n_known) for i in range(4500, 4505)] == [(4, 4), (4, 4), (2, 1), (1, 1), (1, 1)]

@@ -1,15 +1,15 @@
 """Scores texts with a probabilistic suffix tree over words.
 
 The root of the tree holds smoothed word frequencies. Deeper nodes are contexts
-of one or two preceding words. A context is kept if it is common enough and the
-words that follow it differ enough from those after its shorter form. A node
-stores the frequent followers with their smoothed probability; all other words
-share the remaining mass in proportion to the root. Each word of a text is
-scored by the longest kept context before it.
-
-Word counts grow with the corpus and are joined by shuffle. Contexts, their
-followers and the most frequent words are limited by their share of all words,
-so there can only be so many of them, and every task gets them.
+of one or two preceding words. A node stores the followers seen at least twice,
+smoothed by their probability after the shorter context; all other words share
+the remaining mass in proportion to it. A context is kept if its followers differ
+enough from those of the shorter one.
+
+The log probability of a text is then a sum of one number for each of its words,
+word pairs and word triples: what a pair gains as a follower, and what it costs as
+a context. These tables grow with the corpus and are joined by shuffle. Only the
+most frequent entries, which are limited by their share of all words, go to every task.
 """
 
 from __future__ import annotations
@@ -19,61 +19,64 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.text import WHITE_SPACE, split_words
 
-COMMON = 1e-3  # least share of all words for a word in a context: at most 1,000 words
-FOLLOWED = 1e-5  # least share for a context with its follower: at most 100,000 of each depth
-FREQUENT = 2e-6  # least share of words whose count every task gets: at most 500,000 words
+SEEN = 2  # how often a follower must occur after its context
+FREQUENT = 2e-6  # least share of entries that every task gets: at most 500,000 of each length
 DIVERGENCE = 0.02  # least gain in log10 probability per word that a context must bring
-WEIGHT = 20.0  # how many observations the root is worth when a follower is smoothed
+WEIGHT = 20.0  # how many observations the shorter context is worth when a follower is smoothed
+
 
+def _grams(documents: DataFrame, training: Column) -> DataFrame:
+    """One row per word, word pair and word triple of each text, with an empty word at its end.
 
-def _tokens(documents: DataFrame, training: Column) -> DataFrame:
-    """One row per word, and one for the end of each text, with hashes of the word and its contexts."""
+    ``gram`` is a hash of ``context`` (without the last word) and ``shorter`` (without the first).
+    """
     words = F.concat(split_words(F.col("text"), WHITE_SPACE), F.array(F.lit("")))
-    rows = documents.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), training.alias("training"), words.alias("w"))
+    rows = documents.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), training.alias("training"), F.transform(words, lambda w: F.xxhash64(w)).alias("w"))
     rows = rows.select("doc_id", "row", "training", "w", F.explode(F.sequence(F.lit(0), F.size("w") - 1)).alias("at"))
-    word = lambda back: F.when(F.col("at") >= back, F.xxhash64(F.get("w", F.col("at") - back)))
-    return rows.select(
-        "doc_id", "row", "training", word(0).alias("word"), word(1).alias("one"), word(2).alias("two"), (F.get("w", "at") == "").alias("end")
-    )
-
-
-def _context(depth: int) -> Column:
-    return F.col("one") if depth == 1 else F.xxhash64("one", "two")
-
-
-def _counted_contexts(training: DataFrame, common: DataFrame, total: int) -> DataFrame:
-    """Frequent followers of contexts whose words are all common, with the context's own count."""
-    before = training.join(F.broadcast(common.select(F.col("word").alias("one"))), "one", "left_semi")
-    deeper = before.join(F.broadcast(common.select(F.col("word").alias("two"))), "two", "left_semi")
-    found = None
-    for depth, rows in ((1, before), (2, deeper)):
-        parent = F.lit(None).cast("long") if depth == 1 else F.col("one")
-        pairs = rows.groupBy(_context(depth).alias("context"), parent.alias("parent"), "word").agg(F.count("*").alias("n"))
-        pairs = pairs.where(F.col("n") >= max(2, FOLLOWED * total))
-        sizes = rows.groupBy(_context(depth).alias("context")).agg(F.count("*").alias("context_n"))
-        part = pairs.join(sizes, "context")
-        found = part if found is None else found.union(part)
-    return found
-
-
-def _tree(training: DataFrame, counts: DataFrame, total: int, root: Column) -> tuple[DataFrame, DataFrame]:
-    """Followers with their gain over the root in log10, and contexts with the gain of all other words."""
-    common = counts.where(F.col("count") >= COMMON * total)
-    followers = _counted_contexts(training, common, total).join(counts, "word").withColumn("root_p", root)
-    followers = followers.withColumn("p", (F.col("n") + WEIGHT * F.col("root_p")) / (F.col("context_n") + WEIGHT)).checkpoint()
-    shorter = followers.select(F.col("context").alias("parent"), "word", F.col("p").alias("parent_p"))
-    told_apart = F.col("p") * F.log10(F.col("p") / F.coalesce("parent_p", "root_p"))
-    contexts = (
-        followers.join(shorter, ["parent", "word"], "left")
-        .groupBy("context")
-        .agg(F.sum(told_apart).alias("divergence"), F.sum("p").alias("stored"), F.sum("root_p").alias("stored_root"))
-        .where(F.col("divergence") >= DIVERGENCE)
-        .select("context", F.log10((1 - F.col("stored")) / (1 - F.col("stored_root"))).alias("other_gain"))
-        .where("other_gain is not null")
-        .checkpoint()
-    )
-    gains = followers.join(contexts, "context", "left_semi").select("context", "word", F.log10(F.col("p") / F.col("root_p")).alias("gain"))
-    return gains.checkpoint(), contexts
+    word = lambda back: F.when(F.col("at") >= back, F.get("w", F.col("at") - back))
+    rows = rows.select("doc_id", "row", "training", word(0).alias("word"), word(1).alias("one"), word(2).alias("two"))
+    pair = lambda a, b: F.when(F.col(a).isNotNull(), F.xxhash64(a, b))
+    rows = rows.withColumns({"last": pair("one", "word"), "before": pair("two", "one")})
+    gram = lambda depth, context, shorter: F.struct(F.lit(depth).alias("depth"), F.col(context).alias("context"), F.col(shorter).alias("shorter"))
+    first = F.struct(F.lit(0).alias("depth"), F.lit(None).cast("long").alias("context"), F.col("word").alias("shorter"))
+    found = rows.select("doc_id", "row", "training", F.explode(F.array(first, gram(1, "one", "word"), gram(2, "before", "last"))).alias("g"))
+    found = found.select("doc_id", "row", "training", "g.*").where("depth = 0 or context is not null")
+    return found.withColumn("gram", F.when(F.col("depth") == 0, F.col("shorter")).otherwise(F.xxhash64("context", "shorter")))
+
+
+def _tree(counts: DataFrame, root: Column) -> DataFrame:
+    """What each gram adds to the log10 probability of a text: ``base`` by the root (words only) and ``gain`` by contexts."""
+    shorter = counts.where("depth = 0").select("gram", "n", root.alias("p"))
+    parts = [shorter.select("gram", "n", F.log10("p").alias("base"), F.lit(0.0).alias("gain"))]
+    for depth in (1, 2):
+        followers = (
+            counts.where(F.col("depth") == depth)
+            .join(shorter.select(F.col("gram").alias("shorter"), F.col("p").alias("shorter_p")), "shorter")
+            .join(shorter.select(F.col("gram").alias("context"), F.col("n").alias("context_n")), "context")
+            .withColumn("p", (F.col("n") + WEIGHT * F.col("shorter_p")) / (F.col("context_n") + WEIGHT))
+        )
+        others = F.log10((1 - F.sum("p")) / (1 - F.sum("shorter_p")))
+        contexts = (
+            followers.groupBy("context")
+            .agg(
+                F.first("context_n").alias("context_n"),
+                others.alias("others"),
+                (F.sum(F.col("p") * F.log10(F.col("p") / F.col("shorter_p"))) + (1 - F.sum("p")) * others).alias("divergence"),
+            )
+            .where(F.col("divergence") >= DIVERGENCE)
+            .checkpoint()
+        )
+        placed = followers.join(contexts.select("context", "others"), "context", "left")
+        placed = placed.withColumn("p", F.when(F.col("others").isNull(), F.col("shorter_p")).otherwise(F.col("p"))).checkpoint()
+        none = F.lit(None).cast("double").alias("base")
+        gain = F.log10(F.col("p") / F.col("shorter_p")) - F.col("others")
+        parts.append(placed.where("others is not null").select("gram", "n", none, gain.alias("gain")))
+        parts.append(contexts.select(F.col("context").alias("gram"), F.col("context_n").alias("n"), none, F.col("others").alias("gain")))
+        shorter = placed.select("gram", "n", "p")
+    found = parts[0]
+    for part in parts[1:]:
+        found = found.union(part)
+    return found.groupBy("gram").agg(F.max("n").alias("n"), F.max("base").alias("base"), F.sum("gain").alias("gain")).checkpoint()
 
 
 def score(documents: DataFrame, training: Column) -> DataFrame:
@@ -85,40 +88,30 @@ def score(documents: DataFrame, training: Column) -> DataFrame:
     repeat an id and text train once each and are returned once. Without training
     rows all words are unknown and equally likely.
     """
-    tokens = _tokens(documents, training)
-    counts = tokens.where("training").groupBy("word").count().checkpoint()
-    total, kinds = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    grams = _grams(documents, training)
+    seen = grams.where("training").groupBy("depth", "context", "shorter", "gram").agg(F.count("*").alias("n"))
+    counts = seen.where((F.col("depth") == 0) | (F.col("n") >= SEEN)).checkpoint()
+    total, kinds = counts.where("depth = 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     chance = lambda n: (n + 0.1) / F.lit(total + 0.1 * (kinds + 1))
-    gains, contexts = _tree(tokens.where("training"), counts, total, chance(F.col("count")))
-
-    known = F.broadcast(counts.where(F.col("count") >= max(2, FREQUENT * total)))
-    node = lambda depth: F.broadcast(contexts.toDF(f"context_{depth}", f"other_{depth}"))
-    placed = (
-        tokens.withColumns({"context_1": _context(1), "context_2": F.when(F.col("two").isNotNull(), _context(2))})
-        .join(node(2), "context_2", "left")
-        .join(node(1), "context_1", "left")
-        .withColumn("context", F.when(F.col("other_2").isNotNull(), F.col("context_2")).when(F.col("other_1").isNotNull(), F.col("context_1")))
-        .join(F.broadcast(gains), ["context", "word"], "left")
-        .join(known, "word", "left")
-    )
-    by_text = placed.groupBy("doc_id", "row").agg(
-        F.sum(F.col("end").cast("long")).alias("copies"),
-        F.count("*").alias("n_tokens"),
-        F.count("count").alias("n_known"),
-        F.sum(F.log10(chance(F.col("count")))).alias("base"),
-        F.sum(F.coalesce("gain", "other_2", "other_1", F.lit(0.0))).alias("gain"),
-    )
-    # Rare words meet their counts in a shuffle and return to their texts as they are.
-    rare = tokens.select("row", "word").join(known, "word", "left_anti").join(counts, "word", "left")
-    rare = rare.select("row", F.coalesce("count", F.lit(0)).alias("count")).repartition("row").groupBy("row").agg(
-        F.sum((F.col("count") > 0).cast("long")).alias("rare_known"), F.sum(F.log10(chance(F.col("count")))).alias("rare_base")
+    tree = _tree(counts, chance(F.col("n")))
+
+    is_frequent = F.col("n") >= max(SEEN, FREQUENT * total)
+    frequent = F.broadcast(tree.where(is_frequent).drop("n"))
+    sums = [F.count("base").alias("n_known"), F.sum("base").alias("base"), F.sum("gain").alias("gain")]
+    end = (F.col("depth") == 0) & (F.col("gram") == F.xxhash64(F.lit("")))
+    by_text = grams.join(frequent, "gram", "left").groupBy("doc_id", "row").agg(
+        F.count_if(end).alias("copies"), F.count_if(F.col("depth") == 0).alias("n_tokens"), *sums
     )
-    base = (F.coalesce("base", F.lit(0.0)) + F.coalesce("rare_base", F.lit(0.0))) / F.col("copies")
+    # The others meet their entries in a shuffle and return to their texts as they are.
+    rare = grams.select("row", "gram").join(frequent, "gram", "left_anti").join(tree.where(~is_frequent), "gram")
+    rare = rare.select("row", "base", "gain").repartition("row").groupBy("row").agg(*sums).toDF("row", "rare_known", "rare_base", "rare_gain")
+    both = lambda name: F.coalesce(name, F.lit(0)) + F.coalesce(f"rare_{name.removeprefix('n_')}", F.lit(0))
+    base = (both("base") + (F.col("n_tokens") - both("n_known")) * F.log10(chance(F.lit(0)))) / F.col("copies")
     return by_text.join(rare, "row", "left").select(
         "doc_id",
         (F.col("n_tokens") / F.col("copies")).cast("long").alias("n_tokens"),
-        ((F.col("n_known") + F.coalesce("rare_known", F.lit(0))) / F.col("copies")).cast("long").alias("n_known"),
+        (both("n_known") / F.col("copies")).cast("long").alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         base.alias("base_score"),
-        (base + F.col("gain") / F.col("copies")).alias("score"),
+        (base + both("gain") / F.col("copies")).alias("score"),
     )
