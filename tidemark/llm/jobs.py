@@ -11,7 +11,21 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontaminate, jaccard_join, kd_sharding, language_id, line_dedup, order_minhash, piece_codec, pii, suffix_tree_lm, toxicity
+from tidemark.llm import (
+    ball_hashing,
+    collocations,
+    decontaminate,
+    importance,
+    jaccard_join,
+    kd_sharding,
+    language_id,
+    line_dedup,
+    order_minhash,
+    piece_codec,
+    pii,
+    suffix_tree_lm,
+    toxicity,
+)
 from tidemark.llm.text import in_fold
 from tidemark.sources.tables import read_table
 
@@ -108,3 +122,18 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that have at least four fifths of their five-word shingles in common."""
     return jaccard_join.similar_groups(read_table(spark, folder, "documents"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Draws a tenth of the documents, those that look most like the benchmark's texts."""
+    return importance.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words most belong together."""
+    return collocations.collocations(read_table(spark, folder, "documents"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints differ in three bits or fewer."""
+    return ball_hashing.near_duplicates(read_table(spark, folder, "documents"))
