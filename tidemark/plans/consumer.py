@@ -156,66 +156,6 @@ def rejected_messages_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# Retry schedule for failed events: first wait, growth factor, longest wait, attempts.
-RETRY_FIRST_WAIT_S = 1
-RETRY_FACTOR = 2
-RETRY_MAX_WAIT_S = 30
-RETRY_ATTEMPTS = 5
-
-
-def retry_schedule(failed: DataFrame, time_col: str = "arrived_at") -> DataFrame:
-    """One row per failed event and attempt, with the time each attempt runs.
-
-    Attempt 1 runs at the failure time; each later attempt waits the previous
-    wait doubled, starting at one second and capped at thirty.
-    """
-    attempts = F.sequence(F.lit(1), F.lit(RETRY_ATTEMPTS))
-    s = failed.withColumn("attempt", F.explode(attempts))
-    # Waits before attempt k (k >= 2) are min(first * factor^(j-1), cap) for j = 1..k-1.
-    waited = F.aggregate(
-        F.sequence(F.lit(1), F.col("attempt")),
-        F.lit(0.0),
-        lambda acc, j: acc
-        + F.when(
-            j < F.col("attempt"),
-            F.least(F.lit(float(RETRY_MAX_WAIT_S)), F.lit(float(RETRY_FIRST_WAIT_S)) * F.pow(F.lit(RETRY_FACTOR), j - 1)),
-        ).otherwise(F.lit(0.0)),
-    )
-    return s.withColumn("waited_s", waited).withColumn(
-        "attempt_at", F.col(time_col) + F.make_dt_interval(secs=F.col("waited_s").cast("decimal(18,6)"))
-    )
-
-
-def dead_letters(failed: DataFrame) -> DataFrame:
-    """Failed events after their last attempt: attempts made and when they were dead-lettered."""
-    sched = retry_schedule(failed)
-    return (
-        sched.groupBy("topic", "partition", "offset")
-        .agg(
-            F.first("event_id").alias("event_id"),
-            F.first("reason").alias("reason"),
-            F.max("attempt").cast("int").alias("attempts"),
-            F.max("attempt_at").alias("dead_lettered_at"),
-        )
-    )
-
-
-def retry_and_dead_letter(spark: SparkSession, folder: str) -> DataFrame:
-    """Rejected messages retried with capped exponential waits, then dead-lettered.
-
-    Retrying cannot change a rejected message, so every attempt fails and each
-    one ends in the dead-letter output after its fifth attempt.
-    """
-    v = consume.validate_messages(messages(spark, folder)).filter(F.col("reason").isNotNull())
-    failed = v.select(
-        "topic", "partition", "offset", F.when(F.col("decoded"), F.col("event_id")).alias("event_id"),
-        "reason", "arrived_at",
-    )
-    return dead_letters(failed).select(
-        "topic", "partition", "offset", "event_id", "reason", "attempts", "dead_lettered_at"
-    )
-
-
 def delivery_delay_quantiles(spark: SparkSession, folder: str, accuracy: int = 10000) -> DataFrame:
     """Approximate p50, p90 and p99 of delivery delay (arrival minus event time) per topic.
 

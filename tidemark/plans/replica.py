@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.model import ORDER_ITEMS, ORDERS, PRODUCTS, REGISTRY, USERS, TableSpec
 from tidemark.operators import consume
 from tidemark.operators.apply import DEFAULT_CHUNK_ROWS, apply_changes, check_policy
+from tidemark.operators.combined import COMBINED, combine, combined_changes, row_keys
 from tidemark.operators.scan import Running, chunked_scan
 from tidemark.sources.tables import read_table, use_utc
 
@@ -150,27 +151,14 @@ def resolve_custom_policy(
     return out.table
 
 
-def apply_multi_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Each event goes to the table it names; every table is applied independently.
-
-    Each table reads its own slice of the decoded and deduplicated stream.
-    """
+def apply_multi_table(spark: SparkSession, folder: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Each event goes to the table it names; one plan applies all tables, and events of one never affect another."""
     use_utc(spark)
-    accepted = accepted_events(read_table(spark, folder, "change_messages"))
-    parts = []
-    for spec in (USERS, ORDERS, ORDER_ITEMS, PRODUCTS):
-        target = empty_table(spark, spec) if spec is PRODUCTS else stored_table(spark, folder, spec)
-        table = apply_changes(target, consume.table_changes(accepted, spec), spec).table
-        if spec.key == ("id",):
-            keys = [F.col("id").alias("key_id"), F.lit(None).cast("long").alias("order_id"),
-                    F.lit(None).cast("long").alias("item_id")]
-        else:
-            keys = [F.lit(None).cast("long").alias("key_id"), F.col("order_id"), F.col("item_id")]
-        parts.append(table.select(F.lit(spec.name).alias("table_name"), *keys, "version", "updated_at"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    tables = {spec.name: stored_table(spark, folder, spec) for spec in (USERS, ORDERS, ORDER_ITEMS)}
+    tables["products"] = empty_table(spark, PRODUCTS)
+    changes = combined_changes(accepted_events(read_table(spark, folder, "change_messages")))
+    table = apply_changes(combine(tables), changes, COMBINED, chunk_rows=chunk_rows).table
+    return table.select("table_name", *row_keys(), "version", "updated_at")
 
 
 def apply_polled_products(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,6 +38,16 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Cuts lineage with a copy in the session's shared checkpoint folder."""
+    context, directory = df.sparkSession.sparkContext, checkpoint_dir(df.sparkSession)
+    if not directory:
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that store intermediate results")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(directory)
+    return df.checkpoint()
+
+
 def work_path(spark: SparkSession, name: str) -> str:
     """A new folder under the session's checkpoint directory for one run's files.
 
