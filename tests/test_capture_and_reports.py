@@ -48,7 +48,7 @@ def stamp_model(folder):
     return table, captured
 
 
-@pytest.mark.parametrize("chunk_rows", [1 << 20, 7])
+@pytest.mark.parametrize("chunk_rows", [1 << 20, 7, 1])
 def test_stamp_versions(spark, sf001, chunk_rows):
     want, _ = stamp_model(sf001)
     got = {r["id"]: r.asDict() for r in capture.stamp_versions(spark, sf001, chunk_rows=chunk_rows).collect()}
@@ -69,13 +69,13 @@ def test_capture_changes_images(spark, sf001):
     _, captured = stamp_model(sf001)
     got = {r["write_id"]: r for r in capture.capture_changes(spark, sf001).collect()}
     assert set(got) == {w["write_id"] for w, *_ in captured}
-    for w, op, old, new in captured[:200]:
+    for w, op, old, new in captured:
         r = got[w["write_id"]]
-        if new is not None:
-            image = json.loads(r["after_json"])
-            assert image["version"] == new["version"] and image["name"] == new["name"]
-        else:
-            assert r["after_json"] is None and json.loads(r["before_json"])["id"] == old["id"]
+        for text, row in ((r["before_json"], old), (r["after_json"], new)):
+            image = text and json.loads(text)
+            if image and image["updated_at"]:
+                image["updated_at"] = plain(dt.datetime.fromisoformat(image["updated_at"]))
+            assert image == (row and {k: plain(v) for k, v in row.items()})
 
 
 def test_snapshot_roundtrip_reports_only_version_conflicts(spark, sf001):

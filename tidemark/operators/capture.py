@@ -9,11 +9,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.model import REPLICATION_COLUMNS, REPLICATOR_WRITER, TableSpec
-from tidemark.operators.scan import Running, chunked_scan
 
 IMAGE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": IMAGE_TIME_FORMAT}
@@ -66,67 +65,89 @@ def stamp_writes(writes: DataFrame, base: DataFrame, spec: TableSpec, chunk_rows
     else 1 and ``written_at``; UPDATE of a present key sets the written values,
     version + 1 (null counts as 0) and ``written_at``, except that the
     replication consumer keeps the version and time it supplies; DELETE removes
-    a present key. A write on the wrong presence changes nothing.
+    a present key. A write on the wrong presence changes nothing, and one with a null key gives no row.
 
     Adds ``effective``, ``before`` (row before, a struct) and ``after`` (row after).
-    Every running value is a chunked scan (see ``operators.scan``), so a key
-    with a huge number of writes is spread over many tasks.
+
+    What a row was before a write follows from a few facts about the writes before it: whether the last INSERT or
+    DELETE left it present, the last version that was set rather than raised, how many updates raised it since, and the last
+    values written. They are found inside chunks of ``chunk_rows`` ids, and one summary
+    per chunk carries them on, so a busy key is spread over many tasks. Only the first INSERT of a chunk is open: it
+    counts if the chunk began without the row.
     """
-    key = list(spec.key)
+    key, op = list(spec.key), F.col("operation")
     business = [c for c in spec.value_columns if c not in dict(REPLICATION_COLUMNS)]
-    w_cols = ["write_id", "operation", "writer", "written_at", *key, *business, "version", "updated_at"]
-    w = writes.select(*w_cols).withColumn("_base", F.lit(False))
-    b = base.select(
-        F.lit(-1).cast("long").alias("write_id"), F.lit("BASE").alias("operation"),
-        F.lit(None).cast("string").alias("writer"), F.lit(None).cast("timestamp").alias("written_at"),
-        *key, *business, "version", "updated_at", F.lit(True).alias("_base"),
+    stored = base.select(
+        F.lit(-1).cast("long").alias("write_id"), F.lit("BASE").alias("operation"), F.lit(None).cast("string").alias("writer"),
+        F.lit(None).cast("timestamp").alias("written_at"), *key, *business, "version", "updated_at",
     )
-    u = w.unionByName(b)
-    op = F.col("operation")
-
-    # Presence before each write: the last INSERT (or the stored row) or DELETE before it.
-    u = u.withColumn("_marker", F.when(op.isin("INSERT", "BASE"), F.lit(True)).when(op == "DELETE", F.lit(False)))
-    u = chunked_scan(u, key, "write_id", [Running("_present", "last", "_marker")], chunk_rows)
-    present_before = F.coalesce(F.col("_present"), F.lit(False))
-    effective = (
-        (op == "BASE")
-        | ((op == "INSERT") & ~present_before)
-        | (op.isin("UPDATE", "DELETE") & present_before)
+    u = writes.select(*stored.columns).unionByName(stored).withColumn("chunk", F.floor(F.col("write_id") / F.lit(chunk_rows)))
+    by_replicator = F.col("writer").eqNullSafe(F.lit(REPLICATOR_WRITER))
+    supplied = (op == "UPDATE") & by_replicator & F.col("version").isNotNull()
+    first_version = F.when(op == "INSERT", F.coalesce("version", F.lit(1).cast("long"))).otherwise(F.col("version"))
+    keeps_time = (op == "BASE") | (((op == "INSERT") | by_replicator) & F.col("updated_at").isNotNull())
+    time = F.when(keeps_time, F.col("updated_at")).otherwise(F.col("written_at"))
+
+    chunk = Window.partitionBy(*key, "chunk").orderBy("write_id").rowsBetween(Window.unboundedPreceding, -1)
+    u = u.withColumns({
+        "time": time,
+        "marker": F.when(op.isin("INSERT", "BASE"), True).when(op == "DELETE", False),
+        "raised": ((op == "UPDATE") & ~supplied).cast("long"),
+    })
+    u = u.withColumns({"known": F.last("marker", True).over(chunk), "raises": F.coalesce(F.sum("raised").over(chunk), F.lit(0))})
+    is_open = (op == "INSERT") & F.col("known").isNull()
+    is_added = (op == "BASE") | ((op == "INSERT") & ~F.col("known"))
+    version = F.struct("write_id", first_version.alias("value"), "raises")
+    values = F.struct("write_id", *business, F.col("time").alias("updated_at"))
+    facts = {
+        "version_set": F.when(is_added | supplied, version),
+        "open_version": F.when(is_open, version),
+        "values_set": F.when(is_added | (op == "UPDATE"), values),
+        "open_values": F.when(is_open, values),
+    }
+    u = u.withColumns(facts)
+
+    def later(kind: str, absent: Column, carried: Column | None = None) -> Column:
+        """The latest of what was set, the open INSERT if it counts, and what earlier chunks carry on."""
+        found = [F.col(f"{kind}_set"), F.when(absent, F.col(f"open_{kind}"))]
+        return F.greatest(*found, *([] if carried is None else [carried]))
+
+    ends = u.groupBy(*key, "chunk").agg(
+        F.max_by("marker", F.when(F.col("marker").isNotNull(), F.col("write_id"))).alias("marker"),
+        F.sum("raised").alias("raised"), *[F.max(name).alias(name) for name in facts],
     )
-    replicator = F.col("writer").eqNullSafe(F.lit(REPLICATOR_WRITER))
-    u = u.withColumn("effective", effective)
-    eff_update = F.col("effective") & (op == "UPDATE")
-    supplied_version = eff_update & replicator & F.col("version").isNotNull()
-    is_reset = F.col("effective") & (op.isin("BASE", "INSERT") | supplied_version)
-    reset_value = (
-        F.when(op == "BASE", F.col("version"))
-        .when(op == "INSERT", F.coalesce(F.col("version"), F.lit(1).cast("long")))
-        .when(supplied_version, F.col("version"))
+    earlier = Window.partitionBy(*key).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    ends = ends.withColumns({
+        "began_present": F.coalesce(F.last("marker", True).over(earlier), F.lit(False)),
+        "raises_before": F.coalesce(F.sum("raised").over(earlier), F.lit(0)),
+    })
+    shifted = lambda v: F.when(v.isNotNull(), v.withField("raises", v["raises"] + F.col("raises_before")))
+    ends = ends.withColumns({"last_version": shifted(later("version", ~F.col("began_present"))), "last_values": later("values", ~F.col("began_present"))})
+    carried = ends.select(
+        *key, "chunk", "began_present", "raises_before",
+        F.last("last_version", True).over(earlier).alias("carried_version"), F.last("last_values", True).over(earlier).alias("carried_values"),
     )
-    # Version after a write: the value set by the last reset (insert, stored row or a
-    # supplied version) plus the number of stamped updates since that reset.
-    u = u.withColumn("_inc", (eff_update & ~supplied_version).cast("long"))
-    u = chunked_scan(u, key, "write_id", [Running("_incs", "sum", "_inc", inclusive=True)], chunk_rows)
-    u = u.withColumn("_reset_at", F.when(is_reset, F.struct(reset_value.alias("value"), F.col("_incs").alias("incs"))))
-    u = chunked_scan(u, key, "write_id", [Running("_last_reset", "last", "_reset_at", inclusive=True)], chunk_rows)
-    since = F.col("_incs") - F.col("_last_reset.incs")
-    start = F.col("_last_reset.value")
-    version_after = F.when(since == 0, start).otherwise(F.coalesce(start, F.lit(0).cast("long")) + since)
-    time_after = (
-        F.when(op == "BASE", F.col("updated_at"))
-        .when(op == "INSERT", F.coalesce(F.col("updated_at"), F.col("written_at")))
-        .when(replicator & F.col("updated_at").isNotNull(), F.col("updated_at"))
-        .otherwise(F.col("written_at"))
-    )
-    row_after = F.struct(
-        *[F.col(k) for k in key], *[F.col(c) for c in business],
-        version_after.alias("version"), time_after.alias("updated_at"),
+
+    before = u.withColumns({name: F.last(name, True).over(chunk) for name in facts}).join(carried, [*key, "chunk"])
+    before = before.withColumns({"version_set": shifted(F.col("version_set")), "open_version": shifted(F.col("open_version"))})
+    absent = ~F.col("began_present")
+    before = before.withColumns({
+        "present": F.coalesce("known", "began_present"),
+        "start": later("version", absent, F.col("carried_version")),
+        "row": later("values", absent, F.col("carried_values")),
+    })
+    since = F.col("raises") + F.col("raises_before") - F.col("start.raises")
+    old_version = F.when(since == 0, F.col("start.value")).otherwise(F.coalesce("start.value", F.lit(0).cast("long")) + since)
+    new_version = F.when((op == "INSERT") | supplied, first_version).otherwise(F.coalesce(old_version, F.lit(0).cast("long")) + 1)
+    effective = F.when(op == "INSERT", ~F.col("present")).otherwise(F.col("present"))
+    old = F.struct(*key, *[F.col(f"row.{c}").alias(c) for c in business], old_version.alias("version"), F.col("row.updated_at").alias("updated_at"))
+    new = F.struct(*key, *business, new_version.alias("version"), F.col("time").alias("updated_at"))
+    return before.where(op != "BASE").select(
+        *stored.columns,
+        effective.alias("effective"),
+        F.when(effective & (op != "INSERT"), old).alias("before"),
+        F.when(effective & (op != "DELETE"), new).alias("after"),
     )
-    writes_row = F.col("effective") & (op != "DELETE")
-    u = u.withColumn("after", F.when(writes_row, row_after))
-    u = chunked_scan(u, key, "write_id", [Running("before", "last", "after")], chunk_rows)
-    u = u.withColumn("before", F.when(F.col("effective") & op.isin("UPDATE", "DELETE"), F.col("before")))
-    return u.filter(~F.col("_base")).drop("_marker", "_present", "_inc", "_incs", "_reset_at", "_last_reset")
 
 
 def final_table(stamped: DataFrame, base: DataFrame, spec: TableSpec) -> DataFrame:
