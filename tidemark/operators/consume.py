@@ -33,6 +33,8 @@ def spread(messages: DataFrame) -> DataFrame:
     as many splits; a small file with few row groups would otherwise be parsed
     by a handful of tasks, so it is hashed out by message position first.
     """
+    if messages.isStreaming:
+        return messages
     spark = messages.sparkSession
     want = spark.sparkContext.defaultParallelism
     if messages.rdd.getNumPartitions() >= want:
