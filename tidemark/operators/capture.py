@@ -167,15 +167,15 @@ def image_columns(spec: TableSpec) -> list[str]:
     return [*spec.key, *[c for c in spec.value_columns if c != "updated_by"]]
 
 
-def captured_changes(stamped: DataFrame, spec: TableSpec) -> DataFrame:
-    """One change record per effective write, with JSON images of the row before and after."""
+def captured_changes(stamped: DataFrame, spec: TableSpec, *further: str) -> DataFrame:
+    """One change record per effective write, with JSON images of the row before and after, and ``further`` columns."""
     cols = image_columns(spec)
     eff = stamped.filter("effective")
     before = F.when(F.col("before").isNotNull(), row_image(cols, "before"))
     after = F.when(F.col("after").isNotNull(), row_image(cols, "after"))
     return eff.select(
         "write_id", F.lit(spec.name).alias("table_name"), "operation",
-        before.alias("before_json"), after.alias("after_json"),
+        before.alias("before_json"), after.alias("after_json"), *further,
     )
 
 
@@ -228,6 +228,20 @@ def poll_candidates(table: DataFrame, cursor: Column) -> DataFrame:
     )
 
 
+def polled_outbox(polled: DataFrame, columns: list[str]) -> DataFrame:
+    """Outbox rows for polled rows. There are no old images, and the id is made of the row's time, version and key.
+
+    So ids rise with time and version, and only a row that changed since gets a new one.
+    """
+    row = row_image(columns)
+    part = lambda number: F.lpad(F.coalesce(number, F.lit(0)).cast("string"), 20, "0")
+    return polled.select(
+        F.concat_ws("-", part(F.unix_micros("updated_at")), part(F.col("version")), "id").alias("id"), F.lit("products").alias("table_name"), "operation",
+        F.when(F.col("operation") == "DELETE", row).otherwise(F.concat(F.lit('{"after": '), row, F.lit("}"))).alias("record_data"),
+        F.col("updated_at").alias("created_at"), F.lit(False).alias("published"), F.lit(None).cast("timestamp").alias("published_at"),
+    )
+
+
 def page_with_ties(candidates: DataFrame, n: int | None, order: list[str]) -> DataFrame:
     """The first ``n`` candidates by ``order`` plus every later one tied on the first column.
 

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tidemark.model import PRODUCTS, REPLICATION_COLUMNS, REPLICATOR_WRITER, USERS, TableSpec
 from tidemark.operators import capture as cap
+from tidemark.operators import publish as pub
 from tidemark.operators.apply import apply_changes
+from tidemark.plans.outbox import DATABASE, SITE, routed_pending, write_topics
 from tidemark.sources.tables import as_utc, read_table, use_utc, work_path
 
 NOW = "2025-04-01 00:00:00"
@@ -48,49 +50,48 @@ def stamp_versions(spark: SparkSession, folder: str, chunk_rows: int = 1 << 20)
     return final.select("id", "name", "email", "version", "updated_at")
 
 
+def _capture(kept: DataFrame, queue: str | None) -> DataFrame:
+    """Stores stamped writes, appends their outbox rows to ``queue``, by default a new folder, and returns the writes.
+
+    The outbox id is the ``write_id``, so ids rise with write order and a repeated capture gives the same events again.
+    """
+    spark = kept.sparkSession
+    path = work_path(spark, "captured_writes")
+    kept.write.parquet(path)
+    stored = spark.read.schema(kept.schema).parquet(path)
+    changes = cap.captured_changes(stored, USERS, "written_at")
+    cap.outbox_rows(changes, "write_id", F.col("written_at")).write.mode("append").parquet(queue or work_path(spark, "replication_queue"))
+    return stored
+
+
 def capture_changes(spark: SparkSession, folder: str, queue: str | None = None) -> DataFrame:
     """One change record per write that changes a users row, with its before and after images.
 
-    The records are appended as outbox rows to the table at ``queue``, by default
-    a new folder. The outbox id is the ``write_id``, so a repeated capture gives
-    the same events again.
+    The records are appended as outbox rows to the table at ``queue``.
     """
     writes, base = _writes_and_base(spark, folder)
-    path = work_path(spark, "captured_changes")
-    cap.captured_changes(cap.stamp_writes(writes, base, USERS), USERS).write.parquet(path)
-    changes = spark.read.parquet(path)
-    rows = cap.outbox_rows(changes.join(writes.select("write_id", "written_at"), "write_id"), "write_id", F.col("written_at"))
-    rows.write.mode("append").parquet(queue or work_path(spark, "replication_queue"))
-    return changes
+    return cap.captured_changes(_capture(cap.stamp_writes(writes, base, USERS).where("effective"), queue), USERS)
 
 
-def capture_outbox(spark: SparkSession, folder: str, captured_only: bool = True) -> DataFrame:
-    """Outbox rows for the captured writes, with ids that rise with write order.
+def _not_replicated(writes: DataFrame, base: DataFrame, chunk_rows: int = 1 << 20) -> DataFrame:
+    stamped = cap.stamp_writes(writes, base, USERS, chunk_rows)
+    return stamped.where(F.col("effective") & ~F.col("writer").eqNullSafe(F.lit(REPLICATOR_WRITER)))
 
-    The outbox id is the ``write_id`` itself: a source position, so ids are
-    stable on retry and need no global numbering.
-    """
-    writes, base = _writes_and_base(spark, folder)
-    stamped = cap.stamp_writes(writes, base, USERS)
-    if captured_only:
-        stamped = stamped.filter(~F.col("writer").eqNullSafe(F.lit(REPLICATOR_WRITER)))
-    changes = cap.captured_changes(stamped, USERS).join(stamped.select("write_id", "written_at"), "write_id")
+
+def capture_outbox(spark: SparkSession, folder: str) -> DataFrame:
+    """Outbox rows for the captured writes, with ids that rise with write order."""
+    changes = cap.captured_changes(_not_replicated(*_writes_and_base(spark, folder)), USERS, "written_at")
     return cap.outbox_rows(changes, "write_id", F.col("written_at"))
 
 
-def capture_user_writes(spark: SparkSession, folder: str, chunk_rows: int = 1 << 20) -> DataFrame:
+def capture_user_writes(spark: SparkSession, folder: str, chunk_rows: int = 1 << 20, queue: str | None = None) -> DataFrame:
     """Captured users writes (replication's own writes skipped) with the row they leave.
 
-    For DELETE the row is the one removed.
+    For DELETE the row is the one removed. The outbox rows are appended to the table at ``queue``.
     """
-    writes, base = _writes_and_base(spark, folder)
-    stamped = cap.stamp_writes(writes, base, USERS, chunk_rows)
-    kept = stamped.filter(F.col("effective") & ~F.col("writer").eqNullSafe(F.lit(REPLICATOR_WRITER)))
-    row = F.when(F.col("operation") == "DELETE", F.col("before")).otherwise(F.col("after"))
-    return kept.select(
-        "write_id", "operation", row.getField("id").alias("id"), row.getField("name").alias("name"),
-        row.getField("email").alias("email"), row.getField("version").alias("version"),
-        row.getField("updated_at").alias("updated_at"),
+    kept = _capture(_not_replicated(*_writes_and_base(spark, folder), chunk_rows), queue)
+    return kept.withColumn("row", F.coalesce("after", "before")).select(
+        "write_id", "operation", *[F.col(f"row.{c}").alias(c) for c in ("id", "name", "email", "version", "updated_at")]
     )
 
 
@@ -177,12 +178,20 @@ def _cursor_value(spark: SparkSession, folder: str):
     return F.coalesce(c.scalar(), F.lit(EPOCH))
 
 
-def poll_products(spark: SparkSession, folder: str) -> DataFrame:
-    """Products changed since the stored cursor, one UPDATE or DELETE per row, for the periodic topic."""
-    table = snapshots(spark, folder, 2)
-    polled = cap.poll_candidates(table, _cursor_value(spark, folder))
-    return polled.select("id", "operation", "version", "updated_at", "deleted_at",
-                         F.lit(POLLED_TOPIC).alias("topic"))
+def _polled(spark: SparkSession, folder: str) -> DataFrame:
+    return cap.poll_candidates(snapshots(spark, folder, 2), _cursor_value(spark, folder))
+
+
+def poll_products(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Products changed since the stored cursor, one UPDATE or DELETE per row, sent to the periodic topic.
+
+    ``location`` receives the messages under ``topics`` and, once they are written, the advanced cursors as ``sync_state``.
+    """
+    location, polled = location or work_path(spark, "polled_products"), _polled(spark, folder)
+    rows = cap.polled_outbox(polled, PRODUCTS.column_names)
+    write_topics(pub.messages(routed_pending(rows, SITE, DATABASE, NOW)), f"{location}/topics")
+    advance_cursors(read_table(spark, folder, "sync_state"), polled, "products", NOW).write.parquet(f"{location}/sync_state")
+    return polled.select("id", "operation", "version", "updated_at", "deleted_at", F.lit(POLLED_TOPIC).alias("topic"))
 
 
 def poll_changes(spark: SparkSession, folder: str, n: int | None = 1000) -> DataFrame:
@@ -210,7 +219,7 @@ def advance_sync_state(spark: SparkSession, folder: str, now=NOW) -> DataFrame:
     """The poll cursors after polling products without a page limit."""
     use_utc(spark)
     state = read_table(spark, folder, "sync_state")
-    return advance_cursors(state, poll_products(spark, folder), "products", now)
+    return advance_cursors(state, _polled(spark, folder), "products", now)
 
 
 def readiness(df: DataFrame, name: str) -> DataFrame:

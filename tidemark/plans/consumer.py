@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from tidemark.operators import consume
 from tidemark.model import parse_columns, struct_type
-from tidemark.sources.tables import as_utc, read_table, use_utc
+from tidemark.sources.tables import as_utc, read_table, use_utc, work_path
 
 OWN_SITE = "contour_b"
 GROUP_ID = "replicator_contour_b"
@@ -31,9 +31,16 @@ def messages(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "change_messages")
 
 
-def decode_events(spark: SparkSession, folder: str) -> DataFrame:
-    """The messages that decode as JSON events, with their typed fields."""
-    return consume.decode_events(messages(spark, folder))
+def decode_events(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """The messages that decode as JSON events, with their typed fields.
+
+    Every message is parsed once and written to one of two parts of ``location``: ``decoded=true``, or
+    ``decoded=false`` for those set aside, which keep their topic, partition and offset.
+    """
+    location = location or work_path(spark, "decoded_events")
+    parsed = consume.decode_messages(messages(spark, folder)).select(*consume.DECODED_COLUMNS, "decoded")
+    parsed.write.partitionBy("decoded").parquet(location)
+    return spark.read.schema(parsed.schema).parquet(location).where("decoded").drop("decoded")
 
 
 def validate_events(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,7 +39,7 @@ def end_to_end_replication(spark: SparkSession, folder: str, workdir: str | None
     """Site B's users table after A's captured writes are published and applied."""
     use_utc(spark)
     workdir = workdir or work_path(spark, "end_to_end")
-    outbox = capture_outbox(spark, folder, captured_only=True)
+    outbox = capture_outbox(spark, folder)
     outbox.write.mode("errorifexists").parquet(f"{workdir}/site_a/replication_queue")
     stored_outbox = spark.read.parquet(f"{workdir}/site_a/replication_queue")
     from tidemark.sources.tables import as_utc

@@ -86,17 +86,6 @@ def outbox_ids_from_positions(spark: SparkSession, folder: str, location: str |
     )
 
 
-def polled_products(spark: SparkSession, folder: str, since: str) -> DataFrame:
-    """Outbox rows for the products that changed after ``since``; the polled table has no old images."""
-    polled = cap.poll_candidates(snapshots(spark, folder, 2), F.lit(as_utc(since)))
-    row = F.to_json(F.struct(*PRODUCTS.column_names), cap.JSON_OPTIONS)
-    payload = F.when(F.col("operation") == "DELETE", row).otherwise(F.concat(F.lit('{"after": '), row, F.lit("}")))
-    return polled.select(
-        "id", F.lit("products").alias("table_name"), "operation", payload.alias("record_data"), F.col("updated_at").alias("created_at"),
-        F.lit(False).alias("published"), F.lit(None).cast("timestamp").alias("published_at"),
-    )
-
-
 def replicate_all_tables(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Site B's final tables after all of site A's writes and polled products reached it.
 
@@ -106,8 +95,9 @@ def replicate_all_tables(spark: SparkSession, folder: str, location: str | None
     location = location or work_path(spark, "all_tables")
     captured_writes(spark, folder, f"{location}/site_a")
     outbox = spark.read.parquet(f"{location}/site_a/replication_queue")
-    for rows in (outbox, polled_products(spark, folder, LAST_POLL)):
-        messages = outbox_to_messages(rows, SOURCE_SITE, SOURCE_DATABASE, as_utc(NOW))
+    polled = cap.polled_outbox(cap.poll_candidates(snapshots(spark, folder, 2), F.lit(as_utc(LAST_POLL))), PRODUCTS.column_names)
+    for rows, offset in ((outbox, "offset"), (polled, "key")):  # a poll sends each product once at most
+        messages = outbox_to_messages(rows, SOURCE_SITE, SOURCE_DATABASE, as_utc(NOW)).withColumn("offset", F.col(offset).cast("long"))
         messages.write.mode("append").partitionBy("topic").parquet(f"{location}/topics")
     tables = {s.name: stored_table(spark, folder, s) for s in CAPTURED}
     tables["products"] = snapshots(spark, folder, 1).select(*PRODUCTS.column_names).distinct()
