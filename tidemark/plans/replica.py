@@ -17,7 +17,7 @@ from tidemark.operators import consume
 from tidemark.operators.apply import DEFAULT_CHUNK_ROWS, apply_changes, check_policy
 from tidemark.operators.combined import COMBINED, combine, combined_changes, row_keys
 from tidemark.operators.scan import Running, chunked_scan
-from tidemark.sources.tables import read_table, use_utc
+from tidemark.sources.tables import checkpointed, read_table, use_utc
 
 USERS_COLUMNS = USERS.column_names
 
@@ -38,8 +38,13 @@ def empty_table(spark: SparkSession, spec: TableSpec) -> DataFrame:
     return spark.createDataFrame([], spec.schema)
 
 
+def table_changes(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
+    """The accepted changes of one table, stored once: applying them reads them several times."""
+    return checkpointed(consume.table_changes(accepted_events(read_table(spark, folder, "change_messages")), spec))
+
+
 def users_changes(spark: SparkSession, folder: str) -> DataFrame:
-    return consume.table_changes(accepted_events(read_table(spark, folder, "change_messages")), USERS)
+    return table_changes(spark, folder, USERS)
 
 
 def apply_changelog(
@@ -121,7 +126,7 @@ def apply_decisions(spark: SparkSession, folder: str, policy: str = "last_write_
 
 def _items(spark: SparkSession, folder: str, ordering) -> DataFrame:
     use_utc(spark)
-    changes = consume.table_changes(accepted_events(read_table(spark, folder, "change_messages")), ORDER_ITEMS)
+    changes = table_changes(spark, folder, ORDER_ITEMS)
     out = apply_changes(stored_table(spark, folder, ORDER_ITEMS), changes, ORDER_ITEMS, ordering=ordering)
     return out.table
 
@@ -156,7 +161,7 @@ def apply_multi_table(spark: SparkSession, folder: str, chunk_rows: int = DEFAUL
     use_utc(spark)
     tables = {spec.name: stored_table(spark, folder, spec) for spec in (USERS, ORDERS, ORDER_ITEMS)}
     tables["products"] = empty_table(spark, PRODUCTS)
-    changes = combined_changes(accepted_events(read_table(spark, folder, "change_messages")))
+    changes = checkpointed(combined_changes(accepted_events(read_table(spark, folder, "change_messages"))))
     table = apply_changes(combine(tables), changes, COMBINED, chunk_rows=chunk_rows).table
     return table.select("table_name", *row_keys(), "version", "updated_at")
 
@@ -164,7 +169,7 @@ def apply_multi_table(spark: SparkSession, folder: str, chunk_rows: int = DEFAUL
 def apply_polled_products(spark: SparkSession, folder: str) -> DataFrame:
     """The consumer's products replica built from the periodic topic, starting empty."""
     use_utc(spark)
-    changes = consume.table_changes(accepted_events(read_table(spark, folder, "change_messages")), PRODUCTS)
+    changes = table_changes(spark, folder, PRODUCTS)
     return apply_changes(empty_table(spark, PRODUCTS), changes, PRODUCTS).table
 
 
