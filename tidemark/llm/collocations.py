@@ -27,6 +27,7 @@ from pyspark.sql.window import Window
 
 LONGEST = 4
 _FRONTIER = 20_000  # prefixes of a language that are grown in one pass over the texts
+_PARTS = 64  # of a language that are sorted side by side
 _BITS = 1 << 26
 _FACTOR = 1_000_003
 _BLOCK = 8 << 20  # bytes of text that are counted together
@@ -139,17 +140,26 @@ def _surviving(phrases: DataFrame, longer: DataFrame, percent: int) -> DataFrame
     return kept.drop("most")
 
 
+def _first(phrases: DataFrame, order: list[str | Column], most: int) -> DataFrame:
+    """The first ``most`` phrases of each language, with their ``rank``.
+
+    Parts of a language are cut to that number first, so no task has to sort a whole language.
+    """
+    for parts in (_PARTS, 1):
+        group = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(parts))).orderBy(*order)
+        phrases = phrases.withColumn("rank", F.row_number().over(group)).where(F.col("rank") <= most)
+    return phrases
+
+
 def _highest(phrases: DataFrame, most: int) -> DataFrame:
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("n"), "phrase")
-    return phrases.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most)
+    return _first(phrases, [F.desc("score"), F.desc("n"), "phrase"], most)
 
 
 def _grown_next(prefixes: DataFrame, highest: DataFrame, most: int) -> DataFrame:
     """The prefixes with the highest bounds that can still reach each language's last place."""
     last = highest.where(F.col("rank") == most).select("lang", F.col("score").alias("last"))
     able = prefixes.join(last, "lang", "left").where("last is null or bound >= last")
-    best = Window.partitionBy("lang").orderBy(F.desc("bound"), "phrase")
-    return able.withColumn("at", F.row_number().over(best)).where(F.col("at") <= _FRONTIER).select("lang", "phrase", "n")
+    return _first(able, [F.desc("bound"), "phrase"], _FRONTIER).select("lang", "phrase", "n")
 
 
 def collocations(documents: DataFrame, most: int = 2000, least: int = 30, percent: int = 80) -> DataFrame:
