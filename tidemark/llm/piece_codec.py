@@ -24,12 +24,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType
 
-from tidemark.llm.text import list_items
-
 SPACE = "▁"  # stands for a space inside pieces
 _STRETCH = re.compile(" *[^ ]+| +")
 _INDEXED = 500_000  # characters under one suffix array
-_REMEMBERED = 1_000_000  # pairs of pieces whose test is kept
+_REMEMBERED = 1 << 21  # places for pairs of pieces whose test is kept
 _KEPT = 6_000_000  # characters of encoded stretches that later batches may use again
 _OTHER = -1  # a character without a piece; it is written as bytes
 
@@ -52,8 +50,8 @@ class PieceCodec:
         self._score = {self._pieces[i]: vocabulary.get_score(i) for i in self._plain}
         self._byte_id = {int(self._pieces[i][3:5], 16): i for i in ids if vocabulary.is_byte(i)}
         written = {i: bytes([b]) for b, i in self._byte_id.items()}
-        self._written = [written.get(i, piece.encode()) for i, piece in enumerate(self._pieces)]
-        self._compatible: dict[int, bool] = {}
+        self._written = pa.array([written.get(i, piece.replace(SPACE, " ").encode()) for i, piece in enumerate(self._pieces)], pa.large_binary())
+        self._tested, self._compatible = np.full(_REMEMBERED, np.iinfo(np.int64).min), np.zeros(_REMEMBERED, bool)
         self._forget()
         if len(self._byte_id) != 256 or any(SPACE in p.lstrip(SPACE) for p in self._id):
             raise ValueError("the model must have byte fallback and no piece with a space after a letter")
@@ -80,13 +78,28 @@ class PieceCodec:
     def _code(self, text: str) -> np.ndarray:
         return self._codes[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)]
 
+    def _suffix_order(self, codes: np.ndarray) -> np.ndarray:
+        """The suffixes in order of as many characters as the longest piece has. Each pass doubles the characters that count."""
+        padded = np.append(codes, np.zeros(3, codes.dtype)).astype(np.uint64)
+        key, size = np.zeros(len(codes), np.uint64), 4
+        for i in range(size):
+            key = key << np.uint64(16) | padded[i : i + len(codes)]
+        while True:
+            order = np.argsort(key)
+            if size >= self._longest:
+                return order
+            ordered, rank = key[order], np.zeros(len(codes) + size, np.uint64)
+            rank[order] = np.cumsum(np.append(True, ordered[1:] != ordered[:-1]))
+            key, size = rank[: len(codes)] << np.uint64(32) | rank[size:], 2 * size
+
     def _edges(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start, length and id of every occurrence of every piece."""
         width = 2 * self._longest
-        padded = np.frombuffer(self._code(text).tobytes() + bytes(width), np.uint8)
+        codes = self._code(text)
+        padded = np.frombuffer(codes.tobytes() + bytes(width), np.uint8)
         suffixes = np.lib.stride_tricks.sliding_window_view(padded, width)[: 2 * len(text) : 2]
         suffixes = np.ascontiguousarray(suffixes).view(f"S{width}").ravel()
-        order = np.argsort(suffixes, kind="stable")
+        order = self._suffix_order(codes)
         ordered, (least, greatest) = suffixes[order], self._bounds
         first, last = np.searchsorted(ordered, least, "left"), np.searchsorted(ordered, greatest, "right")
         count = last - first
@@ -134,16 +147,19 @@ class PieceCodec:
 
     def _fits(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether pieces may follow others; anything that merging can build may follow ``_OTHER``."""
-        if len(self._compatible) > _REMEMBERED:
-            self._compatible.clear()
-        pairs, at = np.unique(left << 20 | right, return_inverse=True)
-        known = list(map(self._compatible.get, pairs.tolist()))
-        for i, fits in enumerate(known):
-            if fits is None:
-                pair = int(pairs[i])
-                a, b = pair >> 20, pair & 0xFFFFF
-                known[i] = self._compatible[pair] = self._merges[b] is not None if a == _OTHER else self._stay_apart(a, b)
-        return np.array(known, bool)[at]
+        pairs = left << 20 | right
+        place = (pairs * 0x9E3779B1 >> 12) % _REMEMBERED
+        fits, new = self._compatible[place], np.flatnonzero(self._tested[place] != pairs)
+        if len(new):
+            tested, at = np.unique(pairs[new], return_inverse=True)
+            test = lambda a, b: self._merges[b] is not None if a == _OTHER else self._stay_apart(a, b)
+            found = np.array([test(pair >> 20, pair & 0xFFFFF) for pair in tested.tolist()], bool)
+            fits[new] = found[at]
+            # Of several pairs with one place the last is kept, with its own result.
+            place = (tested * 0x9E3779B1 >> 12) % _REMEMBERED
+            kept = len(place) - 1 - np.unique(place[::-1], return_index=True)[1]
+            self._tested[place[kept]], self._compatible[place[kept]] = tested[kept], found[kept]
+        return fits
 
     def _encode_stretches(self, stretches: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all stretches in a row, and how many each has. All are relaxed side by side, one character further at a time."""
@@ -152,7 +168,7 @@ class PieceCodec:
         begin = np.cumsum(size + 1) - size - 1
         start, length, piece = self._edges(text)
         depth = start + length - np.repeat(begin, size + 1)[start]
-        order = np.argsort(depth << 40 | start, kind="stable")
+        order = np.argsort(depth << 40 | start)
         start, end, piece = start[order], (start + length)[order], piece[order]
         steps = np.flatnonzero(np.diff(depth[order], prepend=-1, append=-1))
 
@@ -214,12 +230,21 @@ class PieceCodec:
 
         return [None if at is None else joined(at) for at in cut]
 
+    def decode_lists(self, lists: pa.ListArray) -> list[str | None]:
+        """The text of each list of ids. A piece's mark for a space is a space, also where a text held that mark itself."""
+        if not len(lists):
+            return []
+        bounds = lists.offsets.to_numpy()
+        written = self._written.take(lists.values[bounds[0] : bounds[-1]])
+        _, ends, data = written.buffers()
+        at = np.frombuffer(ends, np.int64)[bounds - bounds[0]].tolist() if len(written) else [0] * len(bounds)
+        data = memoryview(data or b"")
+        texts = (str(data[begin:end], "utf-8", "replace").replace(SPACE, " ")[1:] for begin, end in zip(at, at[1:]))
+        return [text if known else None for text, known in zip(texts, lists.is_valid().to_pylist())]
+
     def decode(self, ids: list[int] | np.ndarray | None) -> str | None:
-        """The text of a list of ids. A piece's mark for a space is a space, also where a text held that mark itself."""
-        if ids is None:
-            return None
-        text = b"".join(map(self._written.__getitem__, np.asarray(ids).tolist()))
-        return text.decode("utf-8", "replace").replace(SPACE, " ")[1:]
+        """The text of one list of ids."""
+        return self.decode_lists(pa.array([ids], pa.list_(pa.int32())))[0]
 
 
 def _codec(model: bytes, held: dict[int, PieceCodec] = {}) -> PieceCodec:
@@ -245,6 +270,6 @@ def decode(ids: Column, model: bytes) -> Column:
 
     @F.arrow_udf(StringType())
     def text(lists: pa.Array) -> pa.Array:
-        return pa.array(map(_codec(model).decode, list_items(lists)), pa.string())
+        return pa.array(_codec(model).decode_lists(lists), pa.string())
 
     return text(ids)
