@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tidemark.llm import decontaminate, jaccard_join, kd_sharding, line_dedup, order_minhash, pii, suffix_tree_lm
+from tidemark.llm import decontaminate, jaccard_join, kd_sharding, language_id, line_dedup, order_minhash, pii, suffix_tree_lm
 from tidemark.llm.piece_codec import PieceCodec
 
 WORDS = [f"w{i}" for i in range(40)]
@@ -99,6 +99,29 @@ def test_shards_are_even_and_gapless(spark):
     assert all(sorted(g.slot) == list(range(len(g))) for _, g in found.groupby("shard"))
 
 
+def test_copies_share_a_shard(spark):
+    texts = [f"text {i} " + "long " * (i % 50) for i in range(400)]
+    found = kd_sharding.shard(documents(spark, texts * 3 + ["many copies"] * 1000), shards=8).toPandas()
+    shards = found.groupby("text_crc32")["shard"].nunique().value_counts().to_dict()
+    assert shards == {1: 401} and found["size"].sum() / 8 > 12 * 1000
+
+
+def test_an_insertion_moves_no_other_kmers(spark):
+    unspaced = "".join(Random(3).choices("abcdefghijklmnopqrst", k=4000))
+    other = "".join(Random(4).choices("abcdefghijklmnopqrst", k=4000))
+    texts = spark.createDataFrame([(unspaced, "x" + unspaced), (unspaced, other)], "a string, b string")
+    signed = texts.select(order_minhash.fingerprint(F.col("a")).alias("a"), order_minhash.fingerprint(F.col("b")).alias("b"))
+    near = [r[0] for r in signed.select(order_minhash.likeness(F.col("a"), F.col("b"))).collect()]
+    assert near[0] > 0.9 and near[1] < 0.1
+
+
+def test_signs_are_no_language(spark):
+    docs = documents(spark, ["½ ² ③", "½ a", "", None, "un texte", "a text"])
+    model = language_id.train(docs)
+    found = docs.select("doc_id", language_id.language(F.col("text"), model)["lang_pred"].alias("lang")).collect()
+    assert {r.doc_id: r.lang for r in found} == {0: "und", 1: "en", 2: "und", 3: "und", 4: "en", 5: "en"}
+
+
 def test_pieces_equal_the_model_encoder():
     sentencepiece = pytest.importorskip("sentencepiece")
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:

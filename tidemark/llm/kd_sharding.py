@@ -3,7 +3,7 @@
 The shards are the leaves of a k-d tree over language, source and size. A part
 of the corpus is halved by bytes along the dimension in which it is widest,
 until each leaf holds its share. Equal texts take the same place in the tree, so
-they share a shard unless a cut has to go through a large group of copies.
+they share a shard unless the group of copies is larger than a shard.
 
 Cuts are weighted medians. They are found from histograms of a sort key, which
 Spark adds up where the rows are; the driver sees a fixed number of bins.
@@ -21,6 +21,7 @@ DIMENSIONS = ("language", "source", "size_class")
 
 # A sort key holds a coordinate, a hash of the text and a hash of the id: 16, 32 and 15 bits.
 _KEY_BITS = 63
+_ID_BITS = 15
 _STEP = 9  # bits of a key that one histogram resolves
 
 
@@ -47,7 +48,7 @@ def points(documents: DataFrame) -> DataFrame:
     )
     # Copies may come from several sources; all take the first one's place.
     places = rows.groupBy("text_hash").agg(F.min("lang").alias("lang"), F.min("source").alias("source"))
-    tail = F.shiftleft(F.shiftrightunsigned("text_hash", 32), 15) + F.pmod(F.xxhash64("doc_id"), F.lit(1 << 15))
+    tail = F.shiftleft(F.shiftrightunsigned("text_hash", 32), _ID_BITS) + F.pmod(F.xxhash64("doc_id"), F.lit(1 << _ID_BITS))
     key = lambda coordinate: F.shiftleft(coordinate.cast("long"), 47) + tail
     code = lambda name: F.crc32(F.col(name).cast("binary")) % (1 << 16)
     return (
@@ -71,17 +72,18 @@ def _widest(rows: DataFrame, part: Column, whole: dict[str, float]) -> dict[int,
     return {r["part"]: max(DIMENSIONS, key=lambda d: r[d] / max(whole[d], 1)) for r in spans}
 
 
-def _medians(rows: DataFrame, wanted: dict[int, tuple[str, float, float]], part: Column, tolerance: float) -> dict[int, int]:
+def _medians(rows: DataFrame, wanted: dict[int, tuple[str, float, float]], part: Column, tolerance: float, shard_bytes: float) -> dict[int, int]:
     """For each part, the key below which about the wanted bytes lie.
 
     ``wanted`` has the dimension, the bytes below the cut and the bytes of the whole
     part. Each pass looks only into the bin that holds the median, and stops once
-    that bin is lighter than ``tolerance`` of the part.
+    that bin is lighter than ``tolerance`` of the part. Copies of one text are
+    only cut apart if together they have more than ``shard_bytes``.
     """
     cuts, open_parts = {}, {p: (0, 0.0) for p in wanted}  # lower end of the bin, and bytes below it
     shift = _KEY_BITS
     while open_parts:
-        width, shift = shift, max(shift - _STEP, 0)
+        width, shift = shift, max(shift - _STEP, _ID_BITS if shift > _ID_BITS else 0)
         key = F.coalesce(*[F.when(part == p, F.col(wanted[p][0])) for p in open_parts])
         low = F.coalesce(*[F.when(part == p, F.lit(low)) for p, (low, _) in open_parts.items()])
         inside = rows.select(part.alias("part"), "size", key.alias("key"), low.alias("low")).where(
@@ -97,7 +99,7 @@ def _medians(rows: DataFrame, wanted: dict[int, tuple[str, float, float]], part:
                 if below + weight >= aim:
                     break
                 below += weight
-            if weight <= tolerance * total or shift == 0:
+            if weight <= tolerance * total or shift == 0 or (shift == _ID_BITS and weight <= shard_bytes):
                 nearer = aim - below > below + weight - aim
                 cuts[p] = (number + nearer) << shift
                 del open_parts[p]
@@ -128,7 +130,7 @@ def grow_tree(rows: DataFrame, target_bytes: int | None = None, shards: int | No
         part = F.when(part.isin(*large), part)
         widest = _widest(rows, part, whole)
         wanted = {p: (widest[p], b * (n // 2) / n, b) for p, (n, b) in large.items() if p in widest}
-        cuts = _medians(rows, wanted, part, tolerance)
+        cuts = _medians(rows, wanted, part, tolerance, total / leaves)
         for p, (n, b) in large.items():
             # A part without rows keeps its leaves, all but the first of them empty.
             cut_at[p, n] = (widest.get(p, DIMENSIONS[0]), cuts.get(p, 1 << 62))

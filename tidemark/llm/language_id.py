@@ -24,10 +24,15 @@ BITS = 15  # n-grams are hashed to 2**BITS presences
 LONGEST = 4
 UNDETERMINED = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER_OR_NUMBER = re.compile(r"[^\W\d_]")  # also matches signs such as ½
 _PIECE = 1 << 20  # characters of a text that are in memory as codes at once
 
 
+def has_letter(text: str) -> bool:
+    """Whether a text holds a letter of any script."""
+    return any(found[0].isalpha() for found in _LETTER_OR_NUMBER.finditer(text))
+
+
 def presences(text: str) -> np.ndarray:
     """A vector with 1 for each hashed n-gram that occurs in the lower-cased text."""
     found = np.zeros(1 << BITS, np.float32)
@@ -81,13 +86,19 @@ def train(labelled: DataFrame, per_language: int = 500) -> LanguageModel:
     """Fits a model on at most ``per_language`` texts of each value of ``lang``.
 
     Rows without a text or language are left out. The texts are picked by a hash
-    of their id, and only their presences (4 KB each) reach the driver.
+    of their id, and only their presences (4 KB each) reach the driver. A frequent
+    language is thinned out by that hash where its rows are, to about four times
+    as many as are needed. Of rows that share an id and language one is used.
     """
     usable = labelled.where("text is not null and lang is not null")
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    picked = usable.select("doc_id", "lang").withColumn("nth", F.row_number().over(by_hash)).where(F.col("nth") <= per_language)
-    sample = usable.join(F.broadcast(picked.select("doc_id", "lang").distinct()), ["doc_id", "lang"], "left_semi")
-    rows = sample.select("doc_id", "lang", _packed_presences("text").alias("bits")).toPandas().sort_values(["lang", "doc_id"])
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40))
+    limits = usable.groupBy("lang").agg((F.lit(4.0 * per_language * (1 << 40)) / F.count("*")).alias("limit"))
+    few = usable.select("doc_id", "lang").join(F.broadcast(limits), "lang").where(drawn < F.col("limit")).select("doc_id", "lang").distinct()
+    by_hash = Window.partitionBy("lang").orderBy(drawn, "doc_id")
+    picked = few.withColumn("nth", F.row_number().over(by_hash)).where(F.col("nth") <= per_language)
+    sample = usable.join(F.broadcast(picked.select("doc_id", "lang")), ["doc_id", "lang"], "left_semi")
+    sample = sample.select("doc_id", "lang", _packed_presences("text").alias("bits")).dropDuplicates(["doc_id", "lang"])
+    rows = sample.toPandas().sort_values(["lang", "doc_id"])
     bits = np.frombuffer(b"".join(rows.bits), np.uint8).reshape(len(rows), (1 << BITS) // 8)
     order = np.random.default_rng(0).permutation(len(rows))
     return fit(np.unpackbits(bits, axis=1)[order].astype(np.float32), [rows.lang.iloc[i] for i in order])
@@ -104,7 +115,7 @@ def language(text: Column, model: LanguageModel, batch: int = 64) -> Column:
     def predict(series: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in series:
             best, score = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
-            readable = [i for i, t in enumerate(texts) if model.languages and t and _LETTER.search(t)]
+            readable = [i for i, t in enumerate(texts) if model.languages and t and has_letter(t)]
             for start in range(0, len(readable), batch):
                 at = readable[start : start + batch]
                 scores = model.score([texts.iloc[i] for i in at])

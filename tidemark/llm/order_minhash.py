@@ -1,7 +1,8 @@
 """Document fingerprints that notice moved text as well as changed text.
 
 Texts are read as pieces of up to eight characters, and ``k`` pieces in a row
-form a k-mer. Each k-mer gets its occurrence number in the text, so repeated
+form a k-mer. In long runs without white space, as some scripts have, a piece
+begins at every character, so that an insertion moves no others. Each k-mer gets its occurrence number in the text, so repeated
 passages count as often as they appear. Hashes deal the numbered k-mers into
 ``slots``; each slot keeps its two smallest, puts them back in text order and
 hashes the pair. Two texts agree in a slot only if they share both k-mers in
@@ -16,7 +17,8 @@ from pyspark.sql.window import Window
 
 from tidemark.llm.text import let
 
-PIECE = r"\S{1,8}"
+# The first group is the piece. What follows decides where the next one begins: one character on in a run of 24 or more.
+PIECE = r"(?=(\S{1,8}))(?:\S(?=\S{23})|\S{1,8})"
 
 # A numbered k-mer is one long: its hash above, its position in the text in the low bits.
 _POSITION_BITS = 30
@@ -39,7 +41,7 @@ def _kmers(text: Column, k: int) -> Column:
         kmer = lambda i: _packed(F.xxhash64(*[F.get(pieces, i + j) for j in range(k)]), i)
         return F.when(F.size(pieces) > 0, F.transform(F.sequence(F.lit(0), last), kmer)).otherwise(F.array().cast("array<long>"))
 
-    return let(F.regexp_extract_all(text, F.lit(PIECE), F.lit(0)), build)
+    return let(F.regexp_extract_all(text, F.lit(PIECE), F.lit(1)), build)
 
 
 def _numbered(kmers: Column) -> Column:
