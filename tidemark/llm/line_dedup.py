@@ -5,7 +5,9 @@ number written as 0; lines without either are compared by their symbols. Equal f
 forms are similar if few of their words have to be edited. Every similar pair
 shares one of the rarest pairs of neighbouring words in both lines, so joining on
 those finds them all; candidates are confirmed by the edit distance of their words.
-Of each connected group of lines the corpus
+Lines that share such a pair are first compared with one of them, which connects
+most groups with one comparison for each line. Only lines that are then still in
+different groups are compared with each other. Of each connected group the corpus
 keeps one occurrence, the first by document and line number.
 """
 
@@ -15,12 +17,14 @@ from math import log1p
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tidemark.llm.components import connected
 from tidemark.llm.text import let
 
 UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]\p{M}*"
 _CODES = 0xD000  # words are hashed to as many codes, each of which can be written as one letter
+_MIDDLE = _CODES // 2  # codes are stored as their distance from here, in two bytes
 
 
 def normal_form(line: Column) -> Column:
@@ -52,41 +56,66 @@ def _rarity(forms: DataFrame) -> Column:
     """An array with a number for each word code that grows with how often it occurs in a part of the forms."""
     part = forms.where(F.pmod("form_hash", F.lit(16)) == 0).select(F.explode("codes").alias("code"))
     counts = dict(part.groupBy("code").count().collect())
-    return F.split(F.lit(",".join(str(round(1000 * log1p(counts.get(c, 0)))) for c in range(_CODES))), ",").cast("array<int>")
+    return F.split(F.lit(",".join(str(round(1000 * log1p(counts.get(c - _MIDDLE, 0)))) for c in range(_CODES))), ",").cast("array<int>")
 
 
-def _near_pairs(forms: DataFrame, percent: int) -> DataFrame:
-    """All pairs of forms that can be similar: they share a rare pair of neighbouring words, and few words differ.
+def _rare_neighbours(forms: DataFrame, percent: int) -> DataFrame:
+    """Each form once for each of its rarest pairs of neighbouring words, as ``key``; two similar forms share one.
 
     An edit changes at most two pairs of neighbours. So two similar lines have so many in
     common that, in any fixed order of all pairs, one is among the first ``firsts`` of both.
+    ``form`` has the hash of the form, its length ``n`` and a ``sketch`` of its words.
     """
     rarity = _rarity(forms)
     n = F.size("codes")
     firsts = F.expr(f"cast(2 * {100 - percent} * size(codes) div 100 + 1 as int)")
 
     def neighbours(i: Column) -> Column:
-        one, two = F.get("codes", i), F.get("codes", i + 1)
+        one, two = F.get("codes", i) + F.lit(_MIDDLE), F.get("codes", i + 1) + F.lit(_MIDDLE)
         return F.shiftleft((F.get(rarity, one) + F.get(rarity, two)).cast("long"), 32) + F.shiftleft(one.cast("long"), 16) + two
 
     rare = F.slice(F.sort_array(F.transform(F.sequence(F.lit(0), n - 2), neighbours)), F.lit(1), firsts)
     # Each word flips a bit, so an edit flips at most two.
-    sketch = F.aggregate("codes", F.lit(0).cast("long"), lambda bits, c: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), c % 64)))
+    sketch = F.aggregate("codes", F.lit(0).cast("long"), lambda bits, c: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), (c + F.lit(_MIDDLE)) % 64)))
     sketched = forms.where(n > 1).select("form_hash", n.alias("n"), sketch.alias("sketch"), F.array_distinct(rare).alias("keys"))
-    keyed = sketched.select("form_hash", "n", "sketch", F.explode("keys").alias("key")).repartition("key")  # both sides read one shuffle
-    other = keyed.select("key", *[F.col(c).alias(f"other_{c}") for c in ("form_hash", "n", "sketch")])
-    most = F.expr(f"{100 - percent} * greatest(n, other_n) div 100")
-    near = (
-        (F.col("form_hash") < F.col("other_form_hash"))
-        & (F.abs(F.col("n") - F.col("other_n")) <= most)
-        & (F.bit_count(F.col("sketch").bitwiseXOR(F.col("other_sketch"))) <= 2 * most)
-    )
-    return keyed.join(other, "key").where(near).select(F.col("form_hash").alias("a"), F.col("other_form_hash").alias("b")).distinct()
+    return sketched.select(F.explode("keys").alias("key"), F.struct("form_hash", "n", "sketch").alias("form"))
+
+
+def _may_be_similar(one: str, two: str, percent: int) -> Column:
+    """Whether length and sketch of two forms allow so few edits."""
+    most = F.expr(f"{100 - percent} * greatest({one}.n, {two}.n) div 100")
+    changed = F.bit_count(F.col(f"{one}.sketch").bitwiseXOR(F.col(f"{two}.sketch")))
+    return (F.abs(F.col(f"{one}.n") - F.col(f"{two}.n")) <= most) & (changed <= 2 * most)
+
+
+def _similar(pairs: DataFrame, forms: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` of forms that are similar by the edit distance of their words."""
+    pairs = pairs.distinct().checkpoint()
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("form_hash")).distinct()
+    texts = forms.join(ends, "form_hash", "left_semi").select("form_hash", _as_letters(F.col("codes")).alias("letters"))
+    both = pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
+    most = f"cast({100 - percent} * greatest(length(left), length(right)) div 100 as int)"
+    return both.where(F.expr(f"levenshtein(left, right, {most}) >= 0")).select("a", "b").checkpoint()
+
+
+def _similar_groups(forms: DataFrame, percent: int) -> DataFrame:
+    """``node`` and ``root`` of all forms that are linked to others by similarity."""
+    key = Window.partitionBy("key")
+    shared = _rare_neighbours(forms.select("form_hash", "codes"), percent).withColumns({"centre": F.min("form").over(key), "last": F.max("form").over(key)})
+    shared = shared.where("centre.form_hash < last.form_hash").drop("last").checkpoint()
+    near = shared.where(F.col("form.form_hash") != F.col("centre.form_hash")).where(_may_be_similar("form", "centre", percent))
+    links = _similar(near.select(F.col("centre.form_hash").alias("a"), F.col("form.form_hash").alias("b")), forms, percent)
+
+    roots = connected(links)
+    placed = shared.join(roots, F.col("form.form_hash") == F.col("node"), "left").select("key", "form", F.coalesce("root", "form.form_hash").alias("root"))
+    other = placed.select("key", F.col("form").alias("other"), F.col("root").alias("other_root"))
+    apart = placed.join(other, "key").where("root < other_root").where(_may_be_similar("form", "other", percent))
+    return connected(links.union(_similar(apart.select(F.col("form.form_hash").alias("a"), F.col("other.form_hash").alias("b")), forms, percent)))
 
 
 def _as_letters(codes: Column) -> Column:
     """A text with one letter for each word, so that edit distance counts words."""
-    letter = lambda c: F.lpad(F.hex(c + 0x100), 4, "0")
+    letter = lambda c: F.lpad(F.hex(c + F.lit(_MIDDLE + 0x100)), 4, "0")
     return F.decode(F.unhex(F.array_join(F.transform(codes, letter), "")), "UTF-16BE")
 
 
@@ -102,21 +131,14 @@ def repeated_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
         raise ValueError("lines can be compared at a similarity of 0.7 or more")
     lines = _lines(documents)
     place = F.struct("doc", "line")
-    codes = F.transform(words_of(F.col("form")), lambda w: F.pmod(F.xxhash64(w), F.lit(_CODES)).cast("int"))
+    codes = F.transform(words_of(F.col("form")), lambda w: (F.pmod(F.xxhash64(w), F.lit(_CODES)) - _MIDDLE).cast("smallint"))
     forms = (
         lines.select("form_hash", "doc", "line", codes.alias("codes"))
         .groupBy("form_hash")
         .agg(F.min(place).alias("first"), F.first("codes").alias("codes"), F.count("*").alias("n"))
         .checkpoint()
     )
-    pairs = _near_pairs(forms.select("form_hash", "codes"), percent).checkpoint()
-    ends = sent_to_all(pairs.select(F.explode(F.array("a", "b")).alias("form_hash")).distinct())
-    texts = forms.join(ends, "form_hash", "left_semi").select("form_hash", _as_letters(F.col("codes")).alias("letters")).checkpoint()
-    both = pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
-    most = f"cast({100 - percent} * greatest(length(left), length(right)) div 100 as int)"
-    alike = both.where(F.expr(f"levenshtein(left, right, {most}) >= 0")).select("a", "b")
-    groups = connected(alike)
-
+    groups = _similar_groups(forms, percent)
     grouped = forms.join(groups, forms.form_hash == groups.node, "left").withColumn("root", F.coalesce("root", "form_hash"))
     keepers = grouped.groupBy("root").agg(F.min("first").alias("kept"), F.sum("n").alias("copies")).where("copies > 1")
     kept = grouped.join(keepers, "root").select("form_hash", "kept").checkpoint()
