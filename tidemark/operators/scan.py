@@ -30,12 +30,12 @@ class Running:
 
 
 def chunked_scan(
-    df: DataFrame, key: list[str], order: str, specs: list[Running], chunk_rows: int
+    df: DataFrame, key: list[str], order: str, specs: list[Running], chunk_rows: int, ties: tuple[str, ...] = ()
 ) -> DataFrame:
-    """Adds one column per spec, computed along ``order`` within each key."""
+    """Adds one column per spec, computed along ``order`` within each key; ``ties`` order rows of equal ``order``."""
     chunk = "_chunk"
     d = df.withColumn(chunk, F.floor(F.col(order) / F.lit(chunk_rows)).cast("long"))
-    w = Window.partitionBy(*key, chunk).orderBy(order)
+    w = Window.partitionBy(*key, chunk).orderBy(order, *ties)
     for s in specs:
         frame = w.rowsBetween(Window.unboundedPreceding, 0 if s.inclusive else -1)
         if s.kind == "last":
@@ -49,7 +49,7 @@ def chunked_scan(
     aggs: list[Column] = []
     for s in specs:
         if s.kind == "last":
-            pos = F.when(F.col(s.column).isNotNull(), F.col(order))
+            pos = F.when(F.col(s.column).isNotNull(), F.struct(order, *ties))
             aggs.append(F.max_by(F.col(s.column), pos).alias(f"_chunk_{s.name}"))
         else:
             aggs.append(F.sum(s.column).alias(f"_chunk_{s.name}"))
