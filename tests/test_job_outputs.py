@@ -45,6 +45,7 @@ def test_captured_changes_reach_the_outbox(spark, sf001, scratch_dir):
     changes = capture.capture_snapshot_diff(spark, sf001, scratch_dir + "/products").count()
     queue = spark.read.parquet(scratch_dir + "/products")
     assert changes == queue.count() == queue.select("id").distinct().count()
+    assert {r.id >> 50 for r in queue.collect()} == {2}  # ids of a later snapshot are higher
 
 
 def test_polling_sends_events_and_moves_the_cursor(spark, sf001, scratch_dir):

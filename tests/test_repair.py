@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+from itertools import groupby
 
 import pytest
 
 from tests import event_model as M
-from tests.test_apply_tables import plain, rows
+from tests.test_apply_tables import plain, rows, stored
 from tests.test_retries_and_tables import final_tables
 from tidemark.model import REGISTRY, USERS
 from tidemark.plans import as_of, repair, replica
@@ -121,3 +122,43 @@ def test_orders_with_user_as_of_match_model(spark, folder, chunk):
     found = as_of.orders_with_user_as_of(spark, folder, chunk).collect()
     assert len(found) == len(want) and {r[0]: tuple(r)[1:] for r in found} == want
     assert len({r.user_known for r in found}) == 2
+
+
+@pytest.mark.parametrize("chunk", [as_of.DAY, 600_000_000])
+def test_broken_reference_periods_match_model(spark, folder, chunk):
+    tables = {name: stored(folder, f"rep_{name}", ("id",)) for name in ("users", "orders")}
+    count, since, want = {}, {}, set()
+    for row in tables["orders"].values():
+        count[row["user_id"]] = count.get(row["user_id"], 0) + 1
+
+    def look(user, at):
+        missing = user is not None and (user,) not in tables["users"] and count.get(user, 0) > 0
+        if missing:
+            start, peak = since.get(user, (at, 0))
+            since[user] = start, max(peak, count[user])
+        elif user in since:
+            start, peak = since.pop(user)
+            want.add((user, start, at, peak))
+
+    for user in list(count):
+        look(user, None)
+    events = [e for e in M.accepted(rows(folder, "change_messages")) if e["table_name"] in tables]
+    for at, together in groupby(sorted(events, key=lambda e: e["arrived_at"]), key=lambda e: e["arrived_at"]):
+        touched = set()
+        for e in together:
+            table, key = tables[e["table_name"]], (e["key_id"],)
+            before = table.pop(key, None)
+            after = M.apply_log({key: before} if before else {}, [e], ("id",), REGISTRY[e["table_name"]].columns)
+            table.update(after)
+            if e["table_name"] == "users":
+                touched.add(e["key_id"])
+                continue
+            for row, by in ((before, -1), (after.get(key), 1)):
+                if row:
+                    count[row["user_id"]] = count.get(row["user_id"], 0) + by
+                    touched.add(row["user_id"])
+        for user in touched:
+            look(user, plain(at))
+    want |= {(user, start, None, peak) for user, (start, peak) in since.items()}
+    found = [tuple(r) for r in as_of.broken_reference_periods(spark, folder, chunk).collect()]
+    assert want and len(found) == len(want) and set(found) == want

@@ -124,11 +124,16 @@ def capture_snapshot_diff(spark: SparkSession, folder: str, queue: str | None =
 
 
 def snapshot_outbox(spark: SparkSession, folder: str) -> DataFrame:
-    """Outbox rows for the snapshot changes; their ids are hashes of snapshot number, key and operation."""
+    """Outbox rows for the snapshot changes.
+
+    Their ids rise from snapshot to snapshot: they are the snapshot's number, followed by 50 bits for the place of
+    the change in it. That is room for 2^17 sorted partitions and 8,191 snapshots.
+    """
     d = cap.snapshot_diff(snapshots(spark, folder, 1), snapshots(spark, folder, 2), ["id"], PRODUCT_COMPARED)
+    d = d.orderBy("id").withColumn("place", F.monotonically_increasing_id())
     cols = ["id", "sku", "name", "price", "deleted_at", "version", "updated_at", "updated_by"]
     d = d.select(
-        F.xxhash64(F.lit(2), "id", "operation").alias("change_id"), F.lit("products").alias("table_name"), "operation",
+        (F.lit(2 << 50) + F.col("place")).alias("change_id"), F.lit("products").alias("table_name"), "operation",
         F.when(F.col("_in_o"), cap.row_image(cols, "before")).alias("before_json"),
         F.when(F.col("_in_n"), cap.row_image(cols, "after")).alias("after_json"),
     )
