@@ -59,6 +59,13 @@ def word_edits(a, b):
     return row[-1]
 
 
+def test_rarity_counts_every_line(spark):
+    forms = spark.createDataFrame([(i, [7, 8]) for i in range(1, 9)], "form_hash long, codes array<smallint>")
+    middle = line_dedup._MIDDLE
+    found = forms.select(F.slice(line_dedup._rarity(forms), middle + 7, 3)).first()[0]
+    assert found == [0, 2197, 2197]  # 1000 * log(1 + 8)
+
+
 def test_similar_lines_equal_brute_force(spark):
     random = Random(1)
     lines = []
