@@ -1,8 +1,10 @@
 """Operators on small rows that the tests build, compared with plain Python. All texts are made up."""
 
 import os
+import tracemalloc
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -122,6 +124,16 @@ def test_an_insertion_moves_no_other_kmers(spark):
     assert near[0] > 0.9 and near[1] < 0.1
 
 
+def test_language_training_needs_little_memory():
+    rng = np.random.default_rng(1)
+    x = (rng.random((1000, 1 << language_id.BITS), np.float32) < 0.02).astype(np.uint8)
+    tracemalloc.start()
+    language_id.fit(x, ["a", "b"] * 500)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 4 * x.size  # all vectors as fractions
+
+
 def test_signs_are_no_language(spark):
     docs = documents(spark, ["½ ² ③", "½ a", "", None, "un texte", "a text"])
     model = language_id.train(docs)
