@@ -41,6 +41,27 @@ def test_groups_of_near_copies(spark):
     assert found == {0: 0, 1: 0, 2: 2, 3: 0, 4: 4, 5: 5, 6: 6, 7: 6}
 
 
+def test_near_copies_meet_in_many_short_lists(spark):
+    random = Random(5)
+    texts = [random.choices(WORDS, k=n) for n in (5, 6, 9, 14, 30, 60, 120, 250)]
+    texts += [t + random.choices(WORDS, k=len(t) // 5 + more) for t in texts for more in (-1, 0, 1)]
+    sets = [{tuple(t[i : i + 5]) for i in range(len(t) - 4)} for t in texts]
+    group = list(range(len(texts)))
+    for i, j in [(i, j) for j in range(len(texts)) for i in range(j) if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])]:
+        group = [min(group[i], group[j]) if g in (group[i], group[j]) else g for g in group]
+    found = jaccard_join.similar_groups(documents(spark, [" ".join(t) for t in texts])).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(group)) and len(set(group)) < len(group) - 5
+
+
+def test_texts_that_share_a_passage_are_not_compared(spark, monkeypatch):
+    passage, compared = "a passage of eleven words that all of these texts quote", []
+    texts = [" ".join([passage, *(f"t{i}w{j}" for j in range(100))]) for i in range(20)]
+    confirmed = jaccard_join._confirmed
+    monkeypatch.setattr(jaccard_join, "_confirmed", lambda pairs, *rest: compared.append(pairs.count()) or confirmed(pairs, *rest))
+    found = jaccard_join.similar_groups(documents(spark, texts)).collect()
+    assert all(r.component_id == r.doc_id for r in found) and sum(compared) == 0
+
+
 def test_repeated_lines(spark):
     docs = documents(spark, ["one two three four five\nunique to the first of them", "One, two three four five!\nhi\n\n\nHi!", None])
     found = [r.text for r in line_dedup.drop_repeated_lines(docs).orderBy("doc_id").collect()]
