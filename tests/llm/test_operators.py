@@ -5,12 +5,13 @@ import tracemalloc
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tidemark.llm import decontaminate, jaccard_join, kd_sharding, language_id, line_dedup, order_minhash, pii, suffix_tree_lm
-from tidemark.llm.piece_codec import PieceCodec
+from tidemark.llm.piece_codec import PieceCodec, in_slices
 
 WORDS = [f"w{i}" for i in range(40)]
 
@@ -173,6 +174,13 @@ def test_pieces_equal_the_model_encoder():
     assert [PieceCodec(model).decode(ids) for ids in encoded[:-1]] == texts
 
 
+def test_batches_are_encoded_in_slices():
+    sizes, rows = [], pa.array([[i, i + 1] if i % 7 else None for i in range(2500)], pa.list_(pa.int32()))
+    same = lambda batch: in_slices(batch, lambda some: sizes.append(len(some)) or some.to_pylist(), batch.type)
+    assert same(rows).equals(rows) and same(rows[:0]).equals(rows[:0]) and same(rows[3:1200]).equals(rows[3:1200])
+    assert max(sizes) == 1000
+
+
 def test_language_stage_drops_noise_and_keeps_unlabelled_texts(spark):
     random = Random(2)
     words = "the river runs past an old mill where children play and farmers bring their grain every autumn morning".split()
