@@ -87,6 +87,15 @@ def test_retries_match_model(spark, folder, scratch_dir, tmp_path):
         assert {tuple(map(plain, r)) for r in table} == {tuple(plain(r[c]) for c in spec.column_names) for r in tables[spec.name].values()}
 
 
+def test_overlapping_outages_are_compared_once(spark):
+    """Outages are made up for the test: 60 of one table that overlap in one minute, one later, and one of all tables."""
+    at = lambda s: dt.datetime(2025, 3, 2, 10, 0, s, tzinfo=dt.timezone.utc)
+    outages = [("users", at(i // 3), at(i // 3 + 2)) for i in range(60)] + [("users", at(40), at(41)), (None, at(30), at(31)), ("users", at(50), at(50))]
+    times = retries.closed_times(spark.createDataFrame(outages, "table_name string, started_at timestamp, ended_at timestamp"))
+    found = {(r.closed_table, plain(r.started_at), plain(r.ended_at)) for r in times.collect()}
+    assert times.count() == 3 and found == {(t, plain(at(a)), plain(at(b))) for t, a, b in [("users", 0, 21), ("users", 40, 41), (None, 30, 31)]}
+
+
 def test_rejected_messages_become_dead_letters(spark, folder, scratch_dir):
     want = set()
     for row in rows(folder, "change_messages"):

@@ -59,6 +59,12 @@ def test_newer_version_wins(spark, chunk_rows):
     assert table[1]["version"] == 10 and d == {"e-1": "updated"}
 
 
+def test_both_results_read_the_stored_decisions(spark):
+    changes = consume.table_changes(accepted_events(messages(spark, [event(1, "UPDATE", 10)])), USERS)
+    out = apply_changes(stored(spark, 5), changes, USERS, store=lambda decided: decided.where("operation = 'none'"))
+    assert out.decisions.count() == 0 and [r.version for r in out.table.collect()] == [5]
+
+
 def test_stale_update_loses(spark):
     table, d = run(spark, 6, [event(1, "UPDATE", 5)])
     assert table[1]["version"] == 6 and table[1]["name"] == "stored" and d == {"e-1": "skipped"}
