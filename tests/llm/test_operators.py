@@ -54,6 +54,12 @@ def test_near_copies_meet_in_many_short_lists(spark):
     assert {r.doc_id: r.component_id for r in found} == dict(enumerate(group)) and len(set(group)) < len(group) - 5
 
 
+def test_frequent_shingles_are_not_joined(spark):
+    lists = [(99, i, 20, 7, i) for i in range(50)] + [(i // 2, i, 20, at, i) for i in range(50) for at in range(7)]
+    met = jaccard_join._apart(spark.createDataFrame(lists, "x long, id long, n int, at int, root long"), 80)
+    assert {(r.id, r.other) for r in met.collect()} == {(i, i + 1) for i in range(0, 50, 2)}
+
+
 def test_texts_that_share_a_passage_are_not_compared(spark, monkeypatch):
     passage, compared = "a passage of eleven words that all of these texts quote", []
     texts = [" ".join([passage, *(f"t{i}w{j}" for j in range(100))]) for i in range(20)]
