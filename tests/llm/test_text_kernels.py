@@ -43,3 +43,14 @@ def test_piece_ids_equal_the_library():
         found = codec.encode(texts)
         assert [None if ids is None else ids.tolist() for ids in found] == [None if t is None else library.encode(t) for t in texts]
         assert [codec.decode(ids) for ids in found] == texts
+
+
+def test_words_share_their_stretches_whatever_signs_adjoin_them():
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    model = Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
+    library, codec = sentencepiece.SentencePieceProcessor(model_proto=model), PieceCodec(model)
+    words = [a + b for a in ("river", "mill", "autumn", "grain") for b in ("side", "stone", "time", "field", "bank")]
+    texts = [f"{word}{sign}{word}" for word in words for sign in (",", ".\n", "\n", "?!", " (", "/", "  ", "². ")]
+    assert [ids.tolist() for ids in codec.encode(texts)] == library.encode(texts)
+    assert len(codec._number) < 4 * len(words)
